@@ -153,6 +153,7 @@ def replace_partitions(
     partition_cols: Sequence[str],
     replace_values: Iterable,
     table_schema: T.StructType,
+    compression: str | None = None,
 ) -> dict:
     """Replace every partition whose first column is in ``replace_values`` with ``rows``.
 
@@ -186,12 +187,10 @@ def replace_partitions(
                 .collect()
             }
         if new_keys:
-            (
-                rows.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*partition_cols)
-                .parquet(path)
-            )
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            if compression:
+                writer = writer.option("compression", compression)
+            writer.partitionBy(*partition_cols).parquet(path)
         data_schema = T.StructType(
             [f for f in table_schema.fields if f.name not in partition_cols]
         )

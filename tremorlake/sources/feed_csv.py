@@ -197,3 +197,51 @@ def header_names(body: Column) -> Column:
     return F.when(first == "", F.array().cast("array<string>")).otherwise(
         F.transform(F.split(first, ",", -1), _unquote)
     )
+
+
+def feed_schema_drift(responses: DataFrame) -> DataFrame:
+    """Per status 200 answer: feed names its header lacks, extra names, and order breaks.
+
+    Built from the header line alone with array functions; bodies are never
+    tokenized here.
+    """
+    feed = F.array(*[F.lit(n) for n in FEED_NAMES])
+    h = header_names(F.col("body"))
+    ok = responses.where(F.col("status_code") == 200).select("request_id", "ds", h.alias("h"))
+    known = F.filter("h", lambda x: F.array_contains(feed, x))
+    missing = F.filter(feed, lambda x: ~F.array_contains(F.col("h"), x))
+    extra = F.filter("h", lambda x: ~F.array_contains(feed, x))
+    out = ok.select(
+        "request_id",
+        "ds",
+        missing.alias("missing"),
+        extra.alias("extra"),
+        ((F.size(missing) == 0) & (known != feed)).alias("reordered"),
+    )
+    return out.withColumn(
+        "header_ok", (F.size("missing") == 0) & (F.size("extra") == 0) & ~F.col("reordered")
+    )
+
+
+def feed_fetch_status(responses: DataFrame) -> DataFrame:
+    """Per chunk: attempts, first request time, last status, success, and records delivered."""
+    latest = F.struct("requested_at", "request_id", "status_code")
+    per = responses.groupBy("chunk_id").agg(
+        F.min("ds").alias("ds"),
+        F.count(F.lit(1)).alias("attempts"),
+        F.min("requested_at").alias("first_requested_at"),
+        F.max(latest).alias("last"),
+        F.count_if(F.col("status_code") == 200).alias("n_ok"),
+    )
+    tokens = tokenize_answers(latest_answers(responses))
+    records = tokens.groupBy("request_id").agg(F.count_if(~F.col("is_header")).alias("data_records"))
+    chosen = latest_answers(responses).select("chunk_id", "request_id").join(records, "request_id", "left")
+    return per.join(chosen.select("chunk_id", "data_records"), "chunk_id", "left").select(
+        "chunk_id",
+        "ds",
+        "attempts",
+        "first_requested_at",
+        F.col("last.status_code").alias("last_status"),
+        (F.col("n_ok") > 0).alias("succeeded"),
+        F.when(F.col("n_ok") > 0, F.coalesce("data_records", F.lit(0))).cast("bigint").alias("data_records"),
+    )
