@@ -129,3 +129,56 @@ def depth_rows(facts: DataFrame, first_day, last_day, min_mag: float = DEPTH_MIN
 def merge_by_key(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Old rows whose key the new rows do not carry, plus all new rows (the new row wins)."""
     return old.join(new.select(key), key, "left_anti").unionByName(new)
+
+
+def summary_rows_on(
+    spark: SparkSession, facts: DataFrame, run_days, now=None, strong_mag: float = STRONG_MAG
+) -> DataFrame:
+    """Summary rows for an explicit set of run days (e.g. only committed ones), zero-filled."""
+    days = sorted({as_date(d) for d in run_days})
+    if not days:
+        return spark.createDataFrame([], "calculation_date date, total_events_24h bigint, "
+                                     "strong_events_24h_ge_5_0 bigint, created_at timestamp_ntz")
+    one = dt.timedelta(days=1)
+    if now is None:
+        now = scheduled_stamp(days[-1])
+    dates = [d - one for d in days]
+    cal = spark.createDataFrame([(d,) for d in dates], "calculation_date date")
+    counts = (
+        facts.where(F.col("time").isin(dates))
+        .groupBy(F.col("time").alias("calculation_date"))
+        .agg(
+            F.count("id").alias("total_events_24h"),
+            F.count_if(F.col("mag") >= F.lit(strong_mag)).alias("strong_events_24h_ge_5_0"),
+        )
+    )
+    return F.broadcast(cal).join(counts, "calculation_date", "left").select(
+        "calculation_date",
+        F.coalesce("total_events_24h", F.lit(0)).cast("bigint").alias("total_events_24h"),
+        F.coalesce("strong_events_24h_ge_5_0", F.lit(0)).cast("bigint").alias("strong_events_24h_ge_5_0"),
+        stamp_column(now).alias("created_at"),
+    )
+
+
+def depth_rows_on(facts: DataFrame, dates, min_mag: float = DEPTH_MIN_MAG) -> DataFrame:
+    """Depth rows for those of ``dates`` that have facts."""
+    dates = sorted({as_date(d) for d in dates})
+    return (
+        facts.where(F.col("time").isin(dates))
+        .groupBy(F.col("time").alias("activity_date"))
+        .agg(F.avg(F.when(F.col("mag") >= F.lit(min_mag), F.col("depth"))).alias("avg_depth_km"))
+    )
+
+
+def marts_by_date(summary: DataFrame, depth: DataFrame) -> DataFrame:
+    """Both marts side by side, one row per date present in either."""
+    s = summary.withColumnRenamed("calculation_date", "date")
+    d = depth.select(F.col("activity_date").alias("date"), "avg_depth_km", F.lit(True).alias("has_depth"))
+    return s.join(d, "date", "full").select(
+        "date",
+        "total_events_24h",
+        "strong_events_24h_ge_5_0",
+        "created_at",
+        "avg_depth_km",
+        F.coalesce("has_depth", F.lit(False)).alias("has_depth"),
+    )
