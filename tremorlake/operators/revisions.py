@@ -40,22 +40,25 @@ def parse_event_times(raw: DataFrame) -> DataFrame:
     return event_times(raw)
 
 
-def current_choice(df: DataFrame) -> Column:
+def current_choice(df: DataFrame, extra: tuple[str, ...] = ()) -> Column:
     """The ordering struct whose ``max`` is an id's latest revision.
 
     Latest updated_ts, then ds, mag, depth and status, NULL lowest in each
     (Spark orders a NULL struct field first); the remaining fields carry the
-    chosen row's values.
+    chosen row's values. ``extra`` feed columns ride along at the end, so they
+    only break ties the other fields leave.
     """
     return F.struct(
-        "updated_ts", "ds", "mag", "depth", "status", "time_ts", "net", "latitude", "longitude", "type"
+        "updated_ts", "ds", "mag", "depth", "status", "time_ts", "net", "latitude", "longitude", "type", *extra
     )
 
 
-def current_partials(raw: DataFrame) -> DataFrame:
+def current_partials(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Per non-NULL id: the best revision struct ``best`` and row count ``n_rows``."""
     r = with_times(raw).where(F.col("id").isNotNull())
-    return r.groupBy("id").agg(F.max(current_choice(r)).alias("best"), F.count(F.lit(1)).alias("n_rows"))
+    return r.groupBy("id").agg(
+        F.max(current_choice(r, extra)).alias("best"), F.count(F.lit(1)).alias("n_rows")
+    )
 
 
 def merge_current_partials(partials: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ def merge_current_partials(partials: DataFrame) -> DataFrame:
     return partials.groupBy("id").agg(F.max("best").alias("best"), F.sum("n_rows").alias("n_rows"))
 
 
-def expand_current(partials: DataFrame) -> DataFrame:
+def expand_current(partials: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     b = "best."
     return partials.select(
         "id",
@@ -78,12 +81,16 @@ def expand_current(partials: DataFrame) -> DataFrame:
         F.col(b + "status").alias("status"),
         F.col(b + "updated_ts").alias("updated_ts"),
         F.col("n_rows").cast("bigint").alias("n_rows"),
+        *[F.col(b + c).alias(c) for c in extra],
     )
 
 
-def current_events(raw: DataFrame) -> DataFrame:
-    """One row per non-NULL id: its latest revision and how many raw rows it has."""
-    return expand_current(current_partials(raw))
+def current_events(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per non-NULL id: its latest revision and how many raw rows it has.
+
+    ``extra`` names further feed columns to carry from the chosen row.
+    """
+    return expand_current(current_partials(raw, extra), extra)
 
 
 def null_id_rows(raw: DataFrame) -> DataFrame:

@@ -36,3 +36,9 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_root(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
     return f"{shared_dir(spark)}/tremorlake/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """``df`` materialized as a reliable checkpoint in the shared folder, cutting its lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
