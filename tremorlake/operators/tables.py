@@ -146,6 +146,17 @@ def _partition_text(v) -> str:
     return str(v)
 
 
+def clustered(rows: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """``rows`` gathered by their partition values before a partitioned write.
+
+    The ``rebalance`` hint shuffles by the partition columns, so each
+    partition folder gets few files instead of one per writing task; AQE
+    coalesces small groups and splits a large one (a swarm day) into
+    several tasks of the advisory size, so no folder lands in one task.
+    """
+    return rows.hint("rebalance", *partition_cols)
+
+
 def replace_partitions(
     spark: SparkSession,
     rows: DataFrame,
@@ -187,7 +198,9 @@ def replace_partitions(
                 .collect()
             }
         if new_keys:
-            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer = clustered(rows, partition_cols).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            )
             if compression:
                 writer = writer.option("compression", compression)
             writer.partitionBy(*partition_cols).parquet(path)
@@ -238,7 +251,7 @@ def upsert_by_date_key(
     """
     check_keys(rows, key, not_null)
     (
-        rows.write.mode("overwrite")
+        clustered(rows, [key]).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(key)
         .parquet(path)
@@ -247,7 +260,7 @@ def upsert_by_date_key(
 
 def seed_table(rows: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Write a snapshot of an existing table as the starting state of a lake table."""
-    rows.write.mode("errorifexists").partitionBy(*partition_cols).parquet(path)
+    clustered(rows, partition_cols).write.mode("errorifexists").partitionBy(*partition_cols).parquet(path)
 
 
 def record_commits(

@@ -20,6 +20,7 @@ from tremorlake.operators.tables import (
     RAW_STORED_SCHEMA,
     TABLES,
     Lake,
+    clustered,
     ensure_tables,
     path_exists,
     read_facts,
@@ -84,7 +85,7 @@ def _replace_raw(spark, lake, rows, days) -> dict:
 def seed_raw(spark: SparkSession, lake: Lake, raw: DataFrame) -> None:
     """Start the lake's raw layer from existing raw rows (one Parquet partition per day)."""
     (
-        raw.select(*RAW_NAMES, F.lit(None).cast("string").alias("extra"))
+        clustered(raw.select(*RAW_NAMES, F.lit(None).cast("string").alias("extra")), RAW_PARTITIONS)
         .write.option("compression", RAW_CODEC)
         .partitionBy(*RAW_PARTITIONS)
         .parquet(lake.raw)
@@ -92,7 +93,9 @@ def seed_raw(spark: SparkSession, lake: Lake, raw: DataFrame) -> None:
 
 
 def seed_facts(spark: SparkSession, lake: Lake, facts: DataFrame) -> None:
-    facts.select(*FACT_TABLE_NAMES).write.partitionBy(*FACT_PARTITIONS).parquet(lake.facts)
+    clustered(facts.select(*FACT_TABLE_NAMES), FACT_PARTITIONS).write.partitionBy(*FACT_PARTITIONS).parquet(
+        lake.facts
+    )
 
 
 def raw_day(spark: SparkSession, lake: Lake, ds) -> DataFrame:
@@ -120,7 +123,7 @@ def load_fact_days(spark: SparkSession, lake: Lake, raw: DataFrame, days, mode:
     if mode == "replace":
         counts = replace_partitions(spark, new, lake.facts, FACT_PARTITIONS, days, FACT_SCHEMA)
     elif mode == "append":
-        new.write.mode("append").partitionBy(*FACT_PARTITIONS).parquet(lake.facts)
+        clustered(new, FACT_PARTITIONS).write.mode("append").partitionBy(*FACT_PARTITIONS).parquet(lake.facts)
         counts = {r["ds"]: r["n"] for r in new.groupBy("ds").agg(F.count(F.lit(1)).alias("n")).collect()}
     else:
         raise ValueError(f"unknown load mode {mode!r}")

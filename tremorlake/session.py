@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 
@@ -39,6 +40,15 @@ def new_run_root(spark: SparkSession, job: str) -> str:
 
 
 def checkpointed(df):
-    """``df`` materialized as a reliable checkpoint in the shared folder, cutting its lineage."""
+    """``df`` materialized as a reliable checkpoint in the shared folder, cutting its lineage.
+
+    It is persisted while the checkpoint is written, since writing the
+    checkpoint files is a second job over the same plan; the returned
+    DataFrame reads the checkpoint files, so the cache is dropped after.
+    """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
