@@ -28,7 +28,7 @@ def _at(h: int) -> dt.datetime:
 
 
 @pytest.fixture(scope="module")
-def scan(spark):
+def answers(spark):
     reordered = list(reversed(FEED_NAMES)) + ["magRegion"]
     rev_vals = {n: "" for n in FEED_NAMES} | {"id": "bb1", "mag": "2.0", "place": '"5 km N of X, Y"'}
     body_reordered = ",".join(reordered) + "\n" + ",".join([rev_vals[n] for n in reversed(FEED_NAMES)] + ["r"]) + "\n"
@@ -54,8 +54,12 @@ def scan(spark):
         (6, D2, 4, 1, "u", _at(1), 200, HEADER),
         (7, D2, 5, 1, "u", _at(1), 504, None),
     ]
-    responses = spark.createDataFrame(rows, FEED_RESPONSE_SCHEMA)
-    return feed_csv.feed_window_scan(responses, D1, D2)
+    return spark.createDataFrame(rows, FEED_RESPONSE_SCHEMA)
+
+
+@pytest.fixture(scope="module")
+def scan(answers):
+    return feed_csv.feed_window_scan(answers, D1, D2)
 
 
 def test_rows_kept(scan):
@@ -79,3 +83,48 @@ def test_rejections_have_reasons(scan):
 def test_window_bounds(spark, scan):
     one_day = feed_csv.feed_window_scan(scan.rows.sparkSession.createDataFrame([], FEED_RESPONSE_SCHEMA), D1, D1)
     assert one_day.rows.count() == 0
+
+
+def test_fetch_status_per_chunk(answers):
+    got = {r.chunk_id: (r.ds, r.attempts, r.last_status, r.succeeded, r.data_records)
+           for r in feed_csv.feed_fetch_status(answers).collect()}
+    assert got == {
+        1: (D1, 2, 200, True, 5),  # rejected records count, the header does not
+        2: (D1, 2, 200, True, 1),
+        3: (D2, 1, 200, True, 1),
+        4: (D2, 1, 200, True, 0),
+        5: (D2, 1, 504, False, None),
+    }
+
+
+def test_schema_drift(answers):
+    got = {r.request_id: (list(r.missing), list(r.extra), r.reordered, r.header_ok)
+           for r in feed_csv.feed_schema_drift(answers).collect()}
+    assert got[2] == ([], [], False, True)
+    assert got[3] == ([], [], False, True)
+    assert got[4] == ([], ["magRegion"], True, False)
+    assert got[5] == (["magNst"], [], False, False)
+    assert set(got) == {2, 3, 4, 5, 6}
+
+
+def test_place_parse_laws(spark):
+    from tremorlake.operators import revisions as R
+
+    # Made-up places: case, decomposed letters, extra blanks and bare regions.
+    places = [
+        "12 km NNE of Río Grande, Chile",
+        "12 KM nne OF Rió Grande,  Chile ",
+        "  Off the coast of Somewhere ",
+        "Fiji region, Fiji",
+        "7 km W of A, B, C",
+        "5 km S of X, Me\u0301xico",
+        "5 km s of x,   MÉXICO ",
+    ]
+    raw = spark.createDataFrame([(D1, f"p{i}", p) for i, p in enumerate(places)], "ds date, id string, place string")
+    got = {r.id: r for r in R.place_parse(raw).collect()}
+    assert (got["p0"].distance_km, got["p0"].direction, got["p0"].locality, got["p0"].region) == (12, "NNE", "Río Grande", "Chile")
+    assert got["p1"].direction == "NNE" and got["p1"].region_key == got["p0"].region_key == "chile"
+    assert got["p2"].distance_km is None and got["p2"].region == "Off the coast of Somewhere"
+    assert got["p3"].locality is None and got["p3"].region == "Fiji"
+    assert (got["p4"].locality, got["p4"].region) == ("A", "B, C")
+    assert got["p5"].region_key == got["p6"].region_key == "méxico"
