@@ -52,3 +52,14 @@ def checkpointed(df):
         return kept.checkpoint(eager=True)
     finally:
         kept.unpersist()
+
+
+def stored(df, job: str):
+    """``df`` written once as a Parquet table in the shared folder, and read back.
+
+    Cuts the lineage and the plan: later steps read only the columns they
+    use, and an executor lost afterwards costs nothing that was written.
+    """
+    path = new_run_root(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
