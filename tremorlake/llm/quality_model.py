@@ -82,9 +82,12 @@ class FactorisationMachine:
 STRUCTURE_VALUE = 0.5
 
 
-def learn(examples: list[tuple[np.ndarray, np.ndarray, np.ndarray]], labels: np.ndarray, epochs: int = 12, batch: int = 128,
+def learn(examples: list[tuple[np.ndarray, np.ndarray, np.ndarray]], labels: np.ndarray, epochs: int = 12, least_steps: int = 1000, batch: int = 128,
           rate: float = 0.05, decay: float = 1e-5, seed: int = 5) -> FactorisationMachine:
-    """Fit the machine to ``inputs`` of texts with labels 0 and 1 by AdaGrad on the logistic loss."""
+    """Fit the machine to ``inputs`` of texts with labels 0 and 1 by AdaGrad on the logistic loss.
+
+    Few examples are gone through more often, until there were ``least_steps`` steps.
+    """
     random = np.random.default_rng(seed)
     stats = np.array([e[2] for e in examples])
     edges = np.quantile(stats, np.linspace(0, 1, BINS + 1)[1:-1], axis=0).T
@@ -95,7 +98,7 @@ def learn(examples: list[tuple[np.ndarray, np.ndarray, np.ndarray]], labels: np.
         on = m.binned(s)
         rows.append((np.concatenate([at, on]), np.concatenate([x, np.full(len(on), STRUCTURE_VALUE)])))
     seen_w, seen_v = np.full(size, 1e-3), np.full((size, FACTORS), 1e-3)
-    for _ in range(epochs):
+    for _ in range(max(epochs, -(-least_steps * batch // len(rows)))):
         order = random.permutation(len(rows))
         for first in range(0, len(order), batch):
             some = order[first : first + batch]

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tremorlake.operators.graph import connected_components
 from tremorlake.session import stored
@@ -140,7 +141,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id"
                 keys[at] = buckets(_unit(x), rotations)
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(list(keys), pa.list_(pa.int64()))], [*b.schema.names, "keys"])
 
-    coded = stored(distinct.mapInArrow(hashed, distinct.schema.add("keys", "array<long>")), "vectors-coded")
+    coded = stored(distinct.mapInArrow(hashed, T.StructType([*distinct.schema.fields, T.StructField("keys", T.ArrayType(T.LongType()))])), "vectors-coded")
     dealt = coded.select("id", "n", "v", "keys", F.explode(F.array_distinct("keys")).alias("bucket"))
     crowded = stored(
         dealt.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / CROWDED).cast("int").alias("parts")).where("parts > 1"), "vectors-crowded"
