@@ -8,6 +8,10 @@ from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 
+#: Spark's setting to delete an execution's shuffle files when it ends.
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def use_utc(spark: SparkSession) -> None:
     """Event dates are UTC calendar days; date cuts follow the session zone."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
@@ -58,8 +62,14 @@ def stored(df, job: str):
     """``df`` written once as a Parquet table in the shared folder, and read back.
 
     Cuts the lineage and the plan: later steps read only the columns they
-    use, and an executor lost afterwards costs nothing that was written.
+    use, and an executor lost afterwards costs nothing that was written. The
+    shuffle files that led to the table are of no more use, and go at once.
     """
-    path = new_run_root(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_run_root(df.sparkSession, job)
+    before = spark.conf.get(CLEAN_SHUFFLES, "false")
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
