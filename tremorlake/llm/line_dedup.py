@@ -64,11 +64,11 @@ def kept_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
         .groupBy("key").agg(first, F.any_value("prefix").alias("prefix")),
         "line-dedup-distinct",
     )
-    in_prefix = distinct.select("key", F.explode("prefix").alias("token"))
+    in_prefix = distinct.select("key", "at", F.explode("prefix").alias("token"))
     shared = stored(in_prefix.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("token"), "line-dedup-shared")
-    suspects = stored(in_prefix.join(_small(shared), "token", "left_semi").select("key").distinct(), "line-dedup-suspects")
+    suspects = stored(in_prefix.join(_small(shared), "token", "left_semi").select("key", "at").distinct(), "line-dedup-suspects")
     sets = stored(
-        lines.join(_small(suspects), "key", "left_semi").groupBy("key").agg(first, F.any_value(tokens).alias("tokens")),
+        lines.join(_small(suspects), "key").where(F.struct("id", "pos").eqNullSafe(F.col("at"))).select("key", "at", tokens.alias("tokens")),
         "line-dedup-sets",
     )
     repeats = stored(_later_matches(sets, threshold), "line-dedup-repeats")
@@ -77,14 +77,14 @@ def kept_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
 
 def _later_matches(sets: DataFrame, threshold: float) -> DataFrame:
     """Keys of the lines in ``sets`` (``key``, ``at``, ``tokens``) that match one with a lower ``at``."""
-    rows = sets.select("key", "at", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+    rows = sets.select("key", F.explode("tokens").alias("token"))
     rarity = rows.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     rarity = stored(rarity, "line-dedup-rarity")
     # Tokens that one line alone has come first in its order; they match nothing but count as positions.
-    known = rows.join(rarity, "token").groupBy("key").agg(
-        F.any_value("at").alias("at"), F.any_value("size").alias("size"),
-        F.array_sort(F.collect_list(F.struct("n", "token"))).alias("ordered"),
+    ordered = rows.join(_small(rarity), "token").groupBy("key").agg(
+        F.array_sort(F.collect_list(F.struct("n", "token"))).alias("ordered")
     )
+    known = ordered.join(sets.select("key", "at", F.size("tokens").alias("size")), "key")
     alone = F.col("size") - F.size("ordered")
     prefix = stored(
         known.select(
