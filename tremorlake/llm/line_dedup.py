@@ -82,7 +82,7 @@ def _later_matches(sets: DataFrame, threshold: float) -> DataFrame:
     rarity = stored(rarity, "line-dedup-rarity")
     # Tokens that one line alone has come first in its order; they match nothing but count as positions.
     ordered = rows.join(_small(rarity), "token").groupBy("key").agg(
-        F.array_sort(F.collect_list(F.struct("n", "token"))).alias("ordered")
+        F.array_sort(F.collect_set(F.struct("n", "token"))).alias("ordered")
     )
     known = ordered.join(sets.select("key", "at", F.size("tokens").alias("size")), "key")
     alone = F.col("size") - F.size("ordered")

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorlake.llm.tokenizer import SPACE, Remembered, shipped, tokenizer
+from tremorlake.llm.tokenizer import SPACE, Remembered, shipped, word_encoder
 from tremorlake.session import stored
 
 _WORD = re.compile(f"[^{SPACE}]+")
@@ -32,8 +32,8 @@ LEAST_PARTS, PIECES_PER_PART = 64, 100_000
 
 @lru_cache(maxsize=2)
 def _word_ids(file_text: str) -> Remembered:
-    encode = tokenizer(file_text).encode
-    return Remembered(lambda w: np.array(encode(w, add_special_tokens=False).ids, "<u4").tobytes())
+    encode = word_encoder(file_text)
+    return Remembered(lambda w: np.array(encode(w), "<u4").tobytes())
 
 
 def token_pieces(

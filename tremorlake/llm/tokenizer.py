@@ -47,6 +47,23 @@ def special_strings(text: str) -> list[str]:
     return [t.content for t in tokenizer(text).get_added_tokens_decoder().values()]
 
 
+def word_encoder(text: str):
+    """A function from a word to its ids.
+
+    Words of ASCII letters alone are one unit to every tokenizer that cuts texts by
+    character class, so these skip that step and go to its merge rules directly.
+    """
+    made = tokenizer(text)
+    model, normal = made.model, made.normalizer
+
+    def ids(word: str) -> list[int]:
+        if word.isascii() and word.isalpha():
+            return [t.id for t in model.tokenize(normal.normalize_str(word) if normal else word)]
+        return made.encode(word, add_special_tokens=False).ids
+
+    return ids
+
+
 class Remembered(dict):
     """Maps a piece of text to ``made(piece)``, remembering up to ``REMEMBERED`` answers."""
 
