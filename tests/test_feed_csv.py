@@ -128,3 +128,29 @@ def test_place_parse_laws(spark):
     assert got["p3"].locality is None and got["p3"].region == "Fiji"
     assert (got["p4"].locality, got["p4"].region) == ("A", "B, C")
     assert got["p5"].region_key == got["p6"].region_key == "méxico"
+
+
+def test_only_line_feeds_end_records_and_fields_have_no_limit():
+    long = "x" * 200_000
+    body = f"{HEADER}\r\n" + _line(place=long) + "\r\n" + _line(id="cr", place="left\rright") + "\n"
+    records = feed_csv._split_records(body)
+    assert [len(r) for _, r in records] == [len(FEED_NAMES)] * 3
+    place = FEED_NAMES.index("place")
+    assert records[1][1][place] == long
+    assert records[2][1][place] == "left\rright"
+
+
+def test_a_line_cut_inside_quotes_costs_only_itself():
+    good = [_line(id=f"e{i}", place='"5 km N of X, Y"') for i in range(5000)]
+    lines = [HEADER, *good[:10], _line()[:30] + ',"12 km W of', *good[10:]]
+    records = feed_csv._split_records("\n".join(lines))
+    kept = [r for _, r in records[1:] if len(r) == len(FEED_NAMES)]
+    assert len(kept) == 5000
+    assert len(records) == 5002
+
+
+def test_a_repeated_header_name_counts_as_reordered(spark):
+    names = [n for n in FEED_NAMES if n != "magNst"] + ["mag"]
+    rows = [(1, D1, 1, 1, "u", _at(1), 200, ",".join(names) + "\n")]
+    r = feed_csv.feed_schema_drift(spark.createDataFrame(rows, FEED_RESPONSE_SCHEMA)).first()
+    assert (r.missing, r.reordered, r.header_ok) == (["magNst"], True, False)

@@ -10,14 +10,14 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 from tremorlake.operators import revisions as R
 from tremorlake.operators import spacetime as ST
-from tremorlake.plans import seismology
+from tremorlake.plans import event_studies
 from tremorlake.sources import snapshots as S
 
 
 def test_type_classifier_held_out_auc(spark, data_root, scratch):
     tables_dir = f"{data_root}/sf0.01"
     model_dir = f"{scratch}/type-model"
-    scored = seismology.event_type_classifier(spark, tables_dir, model_dir).cache()
+    scored = event_studies.event_type_classifier(spark, tables_dir, model_dir).cache()
     n_examples = (
         R.current_events(S.raw_feed(spark, tables_dir))
         .where("type IS NOT NULL AND time_ts IS NOT NULL").count()
@@ -36,14 +36,14 @@ def test_type_classifier_held_out_auc(spark, data_root, scratch):
 
 def test_split_is_deterministic(spark, data_root, scratch):
     tables_dir = f"{data_root}/sf0.001"
-    a = {r.id for r in seismology.event_type_classifier(spark, tables_dir, f"{scratch}/m1").collect()}
-    b = {r.id for r in seismology.event_type_classifier(spark, tables_dir, f"{scratch}/m2").collect()}
+    a = {r.id for r in event_studies.event_type_classifier(spark, tables_dir, f"{scratch}/m1").collect()}
+    b = {r.id for r in event_studies.event_type_classifier(spark, tables_dir, f"{scratch}/m2").collect()}
     assert a == b
 
 
 def test_kmeans_zones_cover_located_events(spark, data_root):
     tables_dir = f"{data_root}/sf0.01"
-    zones = seismology.epicenter_kmeans_zones(spark, tables_dir, k=8).collect()
+    zones = event_studies.epicenter_kmeans_zones(spark, tables_dir, k=8).collect()
     located = ST.located_events(R.current_events(S.raw_feed(spark, tables_dir))).count()
     assert len(zones) == 8
     assert sum(z.n_events for z in zones) == located

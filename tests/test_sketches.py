@@ -7,7 +7,7 @@ import math
 import pandas as pd
 import pytest
 
-from tremorlake.plans import catalogue, seismology
+from tremorlake.plans import catalogue, event_studies
 
 
 def _facts(data_root, folder):
@@ -26,7 +26,7 @@ def _rank_ok(values, q, got) -> bool:
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_depth_quantiles_within_rank_bound(spark, data_root, folder):
     facts = _facts(data_root, folder)
-    got = seismology.approx_depth_quantiles(spark, f"{data_root}/{folder}").collect()
+    got = event_studies.approx_depth_quantiles(spark, f"{data_root}/{folder}").collect()
     by_date = {d: g["depth"].dropna().tolist() for d, g in facts.groupby("time")}
     want_dates = {d for d, v in by_date.items() if v}
     assert {r.date for r in got} == want_dates
@@ -40,7 +40,7 @@ def test_depth_quantiles_within_rank_bound(spark, data_root, folder):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_magnitude_quantiles_within_rank_bound(spark, data_root, folder):
     facts = _facts(data_root, folder)
-    got = seismology.approx_magnitude_quantiles_by_network(spark, f"{data_root}/{folder}").collect()
+    got = event_studies.approx_magnitude_quantiles_by_network(spark, f"{data_root}/{folder}").collect()
     groups = {(None if pd.isna(k) else k): g["mag"].dropna().tolist() for k, g in facts.groupby("net", dropna=False)}
     assert {r.net for r in got} == {k for k, v in groups.items() if v}
     for r in got:
@@ -57,7 +57,7 @@ def test_top_regions_bounds(spark, data_root):
              if r.region_key is not None}
     counts = sorted(exact.values(), reverse=True)
     c20 = counts[min(19, len(counts) - 1)]
-    got = {r.region_key: r.approx_count for r in seismology.approx_top_regions(spark, tables_dir).collect()}
+    got = {r.region_key: r.approx_count for r in event_studies.approx_top_regions(spark, tables_dir).collect()}
     assert len(got) <= 20
     for k, n in exact.items():
         if n >= 1.05 * c20:

@@ -143,12 +143,12 @@ def gutenberg_richter_b_value(facts: DataFrame) -> DataFrame:
     """Maximum-likelihood b value (Aki) with Shi and Bolt's error, per network above its mc.
 
     The completeness table has one row per network; it is joined back to
-    the binned facts by network as a broadcast of a proven-small side.
+    the binned facts by network; Spark picks the join by its size.
     """
     mc = magnitude_of_completeness(facts).select(F.col("net").alias("mc_net"), "mc")
     binned = binned_magnitudes(facts)
     above = (
-        binned.join(F.broadcast(mc), binned["net"].eqNullSafe(mc["mc_net"]), "inner")
+        binned.join(mc, binned["net"].eqNullSafe(mc["mc_net"]), "inner")
         .drop("mc_net")
         .where(F.col("bin") >= F.col("mc"))
     )

@@ -108,10 +108,14 @@ def type_examples(current: DataFrame) -> DataFrame:
         solar.alias("f_solar"),
         (F.dayofweek("time_ts")).cast("double").alias("f_weekday"),
         F.coalesce(F.col("magType"), F.lit("")).alias("mag_type"),
-        F.coalesce(F.col("net"), F.lit("")).alias("network"),
+        F.pmod(F.xxhash64(F.coalesce(F.col("net"), F.lit(""))), F.lit(NETWORK_CODES)).cast("string").alias("network"),
     )
 
 
+#: Networks are hashed to so many codes, so that the trees' bins suffice for any number of them.
+NETWORK_CODES = 96
+
+
 def is_training(id_col: Column, train_percent: int = TRAIN_PERCENT) -> Column:
     """Deterministic split by id: the same id always lands on the same side."""
     return F.pmod(F.xxhash64(id_col), F.lit(100)) < F.lit(train_percent)

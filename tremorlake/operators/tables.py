@@ -46,7 +46,7 @@ class Lake:
 
     @property
     def raw(self) -> str:
-        return f"{self.root}/raw/seismology"
+        return f"{self.root}/raw/quake_feed"
 
     @property
     def facts(self) -> str:
@@ -111,7 +111,9 @@ TABLES: dict[str, tuple[str, T.StructType, tuple[str, ...], str]] = {
 
 
 def _ddl(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    """Column definitions; the summary's counts are NOT NULL, and its audit stamp defaults to the write time."""
+    rules = dict.fromkeys(SUMMARY_COUNTS, " NOT NULL") | {"created_at": " DEFAULT localtimestamp()"}
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}{rules.get(f.name, '')}" for f in schema.fields)
 
 
 def ensure_tables(spark: SparkSession, lake: Lake) -> None:

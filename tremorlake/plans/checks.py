@@ -157,10 +157,3 @@ def feed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_fetch_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_csv.feed_fetch_status(_t(spark, tables_dir, "feed_responses"))
-
-
-FEED_FETCH_STATUS_SQL_PARTS = """
-SELECT chunk_id, min(ds) AS ds, count(*) AS attempts, min(requested_at) AS first_requested_at,
-       arg_max(status_code, (requested_at, request_id)) AS last_status, bool_or(status_code = 200) AS succeeded
-FROM feed_responses GROUP BY chunk_id
-"""

@@ -302,7 +302,7 @@ def fact_jdbc_export(spark: SparkSession, tables_dir: str, ds=None, url: str | N
     facts = normalize_events(raw.where(F.col("ds") == F.lit(as_date(ds))))
     url = url or f"jdbc:derby:memory:facts_{uuid.uuid4().hex[:10]};create=true"
     props = jdbc_properties(spark)
-    table = "FCT_SEISMOLOGY"
+    table = "QUAKE_FACTS"
     export_facts_jdbc(spark, facts, url, table, props)
     back = spark.read.jdbc(url, table, properties=props)
     return back.select(*[F.col(n.upper()).cast(FACT_SCHEMA[n].dataType).alias(n) for n in FACT_NAMES])
@@ -314,6 +314,7 @@ def ensure_tables_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = Lake(new_run_root(spark, "ensure_tables"), f"ods_{tag}", f"dm_{tag}", register=True)
     seed_facts(spark, lake, snapshots.facts(spark, tables_dir))
     snapshots.read_snapshot(spark, tables_dir, "summary_mart").write.partitionBy("calculation_date").parquet(lake.summary)
+    snapshots.read_snapshot(spark, tables_dir, "depth_mart").write.partitionBy("activity_date").parquet(lake.depth)
     ensure_tables(spark, lake)
     ensure_tables(spark, lake)
     rows = []
@@ -326,7 +327,7 @@ def ensure_tables_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         df = t if t is not None else read_table(spark, getattr(lake, attr), schema)
         rows.append(
             df.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("table_name"), F.lit(len(schema.fields)).alias("column_count"), "row_count"
+                F.lit(name).alias("table_name"), F.lit(len(df.columns)).alias("column_count"), "row_count"
             )
         )
     out = rows[0]
@@ -386,5 +387,5 @@ FROM quake_feed
 ENSURE_TABLES_SQL = """
 SELECT 'quake_facts' AS table_name, 23 AS column_count, (SELECT count(*) FROM quake_facts) AS row_count
 UNION ALL SELECT 'summary_mart', 4, (SELECT count(*) FROM summary_mart)
-UNION ALL SELECT 'depth_mart', 2, 0
+UNION ALL SELECT 'depth_mart', 2, (SELECT count(*) FROM depth_mart)
 """

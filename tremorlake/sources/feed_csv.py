@@ -12,8 +12,9 @@ Rejected records and bodies are kept, with a reason, rather than dropped.
 from __future__ import annotations
 
 import csv
-import io
 import json
+import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ from pyspark.sql import types as T
 from tremorlake.schemas import FEED_NAMES, FEED_NUMERIC, RAW_NAMES, RAW_SCHEMA
 
 _FEED_SET = frozenset(FEED_NAMES)
+# A lone CR ends lines for the csv module; a private-use character stands in for it there.
+_LONE_CR, _CR_MARK = re.compile(r"\r(?!\n)"), "\uf8ff"
 _BOM = "﻿"
 
 # One output row per header and per data record of each answer.
@@ -48,16 +51,29 @@ def _split_records(text: str) -> list[tuple[int, list[str]]]:
 
     A leading byte-order mark is dropped, LF and CRLF both end lines, quoted
     fields may hold commas, line breaks and doubled quotes. An empty last line
-    is no record; an empty line elsewhere is a record of one empty field.
+    is no record; an empty line elsewhere is a record of one empty field. A
+    lone CR is part of its field, and fields may have any length.
+
+    A line that was cut inside a quoted field would swallow the lines after it
+    up to the next quote. A record that spans lines without having the header's
+    number of fields is therefore taken back: its first line alone is a
+    record, and reading goes on with the second.
     """
-    if text.startswith(_BOM):
-        text = text[1:]
-    reader = csv.reader(io.StringIO(text, newline=""))
+    csv.field_size_limit(sys.maxsize)
+    text = _LONE_CR.sub(_CR_MARK, text.removeprefix(_BOM))
+    lines = text.split("\n")
+    if lines[-1] == "":
+        lines.pop()
     out: list[tuple[int, list[str]]] = []
-    start = 1
-    for rec in reader:
-        out.append((start, rec if rec else [""]))
-        start = reader.line_num + 1
+    at = 0
+    while at < len(lines):
+        reader = csv.reader(lines[k] + "\n" for k in range(at, len(lines)))
+        rec = next(reader)
+        used = reader.line_num
+        if used > 1 and out and len(rec) != len(out[0][1]):
+            rec, used = lines[at].removesuffix("\r").split(","), 1
+        out.append((at + 1, [f.replace(_CR_MARK, "\r") for f in rec] or [""]))
+        at += used
     if out and out[-1][1] == [""]:
         out.pop()
     return out
@@ -216,7 +232,7 @@ def feed_schema_drift(responses: DataFrame) -> DataFrame:
         "ds",
         missing.alias("missing"),
         extra.alias("extra"),
-        ((F.size(missing) == 0) & (known != feed)).alias("reordered"),
+        (((F.size(missing) == 0) & (known != feed)) | (F.size(known) > F.size(F.array_distinct(known)))).alias("reordered"),
     )
     return out.withColumn(
         "header_ok", (F.size("missing") == 0) & (F.size("extra") == 0) & ~F.col("reordered")

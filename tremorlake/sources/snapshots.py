@@ -2,8 +2,8 @@
 
 The project's tables (``quake_feed``, ``quake_facts``, ``feed_responses``,
 ``load_runs``, ``summary_mart``, ``depth_mart``) are read with their fixed
-schemas, so a file whose writer inferred other types fails loudly instead
-of drifting.
+schemas, so a file whose writer inferred other types, or that lacks a column,
+fails loudly instead of drifting.
 """
 
 from __future__ import annotations
@@ -41,6 +41,10 @@ def read_snapshot(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     reader = spark.read
     schema = SNAPSHOT_SCHEMAS.get(name)
     if schema is not None:
+        found = spark.read.parquet(snapshot_path(tables_dir, name)).columns
+        lacking = [c for c in schema.names if c not in found]
+        if lacking:
+            raise ValueError(f"{name} lacks column(s): {', '.join(lacking)}")
         reader = reader.schema(schema)
     df = reader.parquet(snapshot_path(tables_dir, name))
     return df.select(*schema.names) if schema is not None else df

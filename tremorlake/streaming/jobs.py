@@ -24,6 +24,7 @@ from tremorlake.operators.tables import (
     read_facts,
     read_ledger,
     read_table,
+    record_commits,
     replace_partitions,
 )
 from tremorlake.plans import loads
@@ -62,15 +63,23 @@ def refresh_batch(spark: SparkSession, lake: Lake, landing: str, batch: DataFram
 
     Affected rows: the run days of the batch, the dates of the days' old and
     new facts (late rows reach back), and any days by which the processed
-    range grew. The processed range is read from the run ledger, which is
-    written after each load, so a replayed batch sees the same range.
+    range grew. Both come from ledger entries that a crash cannot spoil: the
+    processed range from those written once both marts are, and the dates of
+    facts about to be replaced from those written before the load. So a batch
+    that is replayed after a crash anywhere in between repeats all of its work.
     """
     days = sorted(r[0] for r in batch.select("ds").distinct().collect())
     if not days:
         return
-    done = read_ledger(spark, lake).where(F.col("layer") == "ods").agg(F.min("ds"), F.max("ds")).first()
+    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    ledger = read_ledger(spark, lake)
+    done = ledger.where(F.col("layer") == "marts").agg(F.min("ds"), F.max("ds"), F.max("ended_at")).first()
     prev = None if done[0] is None else (done[0], done[1])
-    old = _dates(read_facts(spark, lake).where(F.col("ds").isin(days)))
+    record_commits(spark, lake, "replacing", dict.fromkeys(_dates(read_facts(spark, lake).where(F.col("ds").isin(days))), 0), started)
+    unfinished = read_ledger(spark, lake).where(F.col("layer") == "replacing")
+    if done[2] is not None:
+        unfinished = unfinished.where(F.col("ended_at") > F.lit(done[2]))
+    old = {r[0] for r in unfinished.select("ds").distinct().collect()}
     raw = spark.read.schema(RAW_SCHEMA).parquet(landing).where(F.col("ds").isin(days))
     loads.load_fact_days(spark, lake, raw, days, "replace")
     facts = read_facts(spark, lake)
@@ -88,6 +97,7 @@ def refresh_batch(spark: SparkSession, lake: Lake, landing: str, batch: DataFram
     depth_dates = {d for d in (touched | set(days) | grown) if a <= d <= b}
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     refresh_marts_on(spark, lake, facts, sorted(run_days), sorted(depth_dates), now)
+    record_commits(spark, lake, "marts", dict.fromkeys(days, 0), started)
 
 
 def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
