@@ -10,8 +10,9 @@ share a token among the first ``size - ceil(threshold * size) + 1`` of each.
    holds only such tokens match nothing and leave. This needs no table of all tokens,
    only counts of those in prefixes by hash.
 3. The tokens of the lines left are ordered by rarity, rarest first. Lines that share
-   a prefix token are compared if their lengths and the token's positions still
-   allow the threshold.
+   a prefix token are compared if their lengths, the token's positions and a sketch of
+   their tokens still allow the threshold: first with the earliest line that has the
+   token, which settles most copies in a crowd, then, if still unmatched, with all.
 4. Their whole sets are compared.
 """
 
@@ -26,6 +27,8 @@ from tremorlake.session import stored
 TOKEN_WORDS = 5
 #: Tables of hashes up to so many rows (16 MB) are sent to every executor; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
+#: Columns of 64 bits each that sketch a line's tokens.
+SKETCH = ("bits0", "bits1", "bits2", "bits3")
 
 
 def line_tokens(line: Column, n: int = TOKEN_WORDS) -> Column:
@@ -82,26 +85,46 @@ def _later_matches(sets: DataFrame, threshold: float) -> DataFrame:
     rarity = stored(rarity, "line-dedup-rarity")
     # Tokens that one line alone has come first in its order; they match nothing but count as positions.
     ordered = rows.join(_small(rarity), "token").groupBy("key").agg(
-        F.array_sort(F.collect_set(F.struct("n", "token"))).alias("ordered")
+        F.array_sort(F.collect_set(F.struct("n", "token"))).alias("ordered"), *_sketch(F.col("token"))
     )
     known = ordered.join(sets.select("key", "at", F.size("tokens").alias("size")), "key")
-    alone = F.col("size") - F.size("ordered")
+    common = F.size("ordered")
+    alone = F.col("size") - common
     prefix = stored(
         known.select(
-            "key", "at", "size", alone.alias("alone"),
+            "key", "at", "size", common.alias("common"), alone.alias("alone"), *SKETCH,
             F.posexplode(F.slice("ordered", 1, F.greatest(prefix_size(F.col("size"), threshold) - alone, F.lit(0)))).alias("i", "t"),
-        ).select("key", "at", "size", (F.col("alone") + F.col("i")).alias("i"), F.col("t.token").alias("token")),
+        ).select("key", "at", "size", "common", *SKETCH, (F.col("alone") + F.col("i")).alias("i"), F.col("t.token").alias("token")),
         "line-dedup-prefixes",
     )
-    a, b = prefix.alias("a"), prefix.alias("b")
-    t = F.lit(threshold)
+    # Most copies in a crowd match the first line that has one of their tokens; only the others meet the whole crowd.
+    first = prefix.groupBy("token").agg(F.min(F.struct("at", *[c for c in prefix.columns if c not in ("at", "token")])).alias("f")).select("token", "f.*")
+    early = stored(_matching(first, prefix, sets, threshold), "line-dedup-early")
+    rest = stored(prefix.join(_small(early), "key", "left_anti"), "line-dedup-rest")
+    return early.unionByName(_matching(prefix, rest, sets, threshold))
+
+
+def _sketch(token: Column) -> list[Column]:
+    """Aggregates that set one of 256 bits for every token of a line.
+
+    Each bit in which two lines differ stands for a token that only one of them has.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int"))
+    word = F.shiftright(token, 6).bitwiseAND(len(SKETCH) - 1)
+    return [F.bit_or(F.when(word == k, bit).otherwise(F.lit(0).cast("long"))).alias(c) for k, c in enumerate(SKETCH)]
+
+
+def _matching(earlier: DataFrame, later: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Keys of lines in ``later`` that match one with a lower ``at`` in ``earlier``; both hold prefix tokens."""
+    a, b, t = earlier.alias("a"), later.alias("b"), F.lit(threshold)
     needed = (F.col("a.size") + F.col("b.size")) * t / (1 + t) - 1e-9
     possible = F.least("a.i", "b.i") + F.least(F.col("a.size") - F.col("a.i"), F.col("b.size") - F.col("b.i"))
+    differing = sum((F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in SKETCH), F.lit(0))
     pairs = (
         a.join(b, F.col("a.token") == F.col("b.token"))
         .where(F.col("a.at") < F.col("b.at"))
         .where((F.col("a.size") >= F.col("b.size") * t - 1e-9) & (F.col("b.size") >= F.col("a.size") * t - 1e-9))
-        .where(possible >= needed)
+        .where((possible >= needed) & (F.col("a.common") + F.col("b.common") - differing >= 2 * needed))
         .select(F.col("a.key").alias("earlier"), F.col("b.key").alias("later"))
         .distinct()
     )
