@@ -22,6 +22,11 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), _GAP), "")
 
 
+def has_word(text: Column) -> Column:
+    """Whether a text has a word; reads no further than its first one."""
+    return text.rlike(r"[^\x20\x09-\x0D]")
+
+
 def without(text: Column, characters: str) -> Column:
     """A text less all occurrences of some characters."""
     return F.translate(text, characters, "")

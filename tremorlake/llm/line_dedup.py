@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.llm.columns import BLANKS, let, windows, without, words
+from tremorlake.llm.columns import has_word, let, windows, words
 from tremorlake.session import stored
 
 TOKEN_WORDS = 5
@@ -52,7 +52,7 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Lines with a word: (``id``, ``pos`` from 0, ``line``, ``key``)."""
     return (
         docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("pos", "line"))
-        .where(F.length(without(F.col("line"), BLANKS)) > 0)
+        .where(has_word(F.col("line")))
         .withColumn("key", F.xxhash64("line"))
     )
 
@@ -148,17 +148,16 @@ def drop_repeated_lines(
     a word stay. A document may be left empty but is never dropped. A NULL text stays
     NULL. Rows that share an id count as one document and keep the same positions.
     """
-    kept = kept_lines(docs, threshold, id_col, text_col).groupBy(F.col("id").alias("_id")).agg(F.collect_list("pos").alias("_kept"))
+    kept = kept_lines(docs, threshold, id_col, text_col).groupBy(F.col("id").alias("_id")).agg(F.collect_set("pos").alias("_kept"))
     lines = F.split(text_col, "\n")
-    has_word = F.transform(lines, lambda x: F.length(without(x, BLANKS)) > 0)
-    blank = F.filter(F.transform(has_word, lambda w, i: F.when(~w, i)), lambda i: i.isNotNull())
+    blank = F.filter(F.transform(lines, lambda x, i: F.when(~has_word(x), i)), lambda i: i.isNotNull())
     stay = F.array_sort(F.concat(F.coalesce("_kept", F.array().cast("array<int>")), blank))
     rebuilt = let(lines, lambda x: F.array_join(F.transform(F.filter(stay, lambda p: p < F.size(x)), lambda p: F.get(x, p)), "\n"))
-    n_lines = F.coalesce(F.size(F.filter(has_word, lambda w: w)), F.lit(0))
-    n_lines = F.when(F.col(text_col).isNull(), 0).otherwise(n_lines)
-    out = docs.join(kept, F.col(id_col).eqNullSafe(F.col("_id")), "left")
+    n_lines = F.when(F.col(text_col).isNull(), 0).otherwise(F.size(F.filter(lines, has_word)))
+    out = docs.join(kept, F.col(id_col).eqNullSafe(F.col("_id")), "left").withColumn("_lines", n_lines)
+    n_removed = F.greatest(F.col("_lines") - F.coalesce(F.size("_kept"), F.lit(0)), F.lit(0))
     return out.select(
-        *[F.when(F.col(c).isNotNull(), rebuilt).alias(c) if c == text_col else F.col(c) for c in docs.columns],
-        n_lines.alias("n_lines"),
-        F.when(n_lines > 0, n_lines - F.least(n_lines, F.coalesce(F.size("_kept"), F.lit(0)))).otherwise(0).alias("n_removed"),
+        *[F.when(n_removed > 0, rebuilt).otherwise(F.col(c)).alias(c) if c == text_col else F.col(c) for c in docs.columns],
+        F.col("_lines").alias("n_lines"),
+        n_removed.alias("n_removed"),
     )

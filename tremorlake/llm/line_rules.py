@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.llm.columns import BLANKS, let, windows, without, words
+from tremorlake.llm.columns import BLANKS, has_word, let, windows, without, words
 from tremorlake.session import stored
 
 SYMBOLS = "#*$%&|<>"
@@ -28,7 +28,7 @@ def line_key(line: Column) -> Column:
 
 def _lines(text: Column) -> Column:
     """Lines that have a word."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.length(without(x, BLANKS)) > 0)
+    return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), has_word)
 
 
 def repeated_words(text_words: Column, n: int = 3) -> Column:
@@ -115,7 +115,7 @@ def judge(docs: DataFrame, host_col: str = "source", text_col: str = "text", cle
     )
     if clean:
         left = F.array_join(
-            F.filter(F.split(text_col, "\n"), lambda x: (F.length(without(x, BLANKS)) == 0) | ~F.array_contains("_drop", line_key(x))), "\n"
+            F.filter(F.split(text_col, "\n"), lambda x: ~has_word(x) | ~F.array_contains("_drop", line_key(x))), "\n"
         )
         judged = judged.withColumn(text_col, F.when(F.col("_lost") > 0, left).otherwise(F.col(text_col)))
     return judged.drop("_drop", "_lost", "_words")
