@@ -53,10 +53,23 @@ def as_dates(days) -> list[dt.date]:
 # Raw layer
 
 
-def write_quarantine(scan: feed_csv.FeedScan, lake: Lake) -> None:
-    """Append rejected records and bodies, with their reasons, to the lake's side tables."""
-    scan.rejected_records.write.mode("append").parquet(lake.quarantine("feed_records"))
-    scan.rejected_bodies.write.mode("append").parquet(lake.quarantine("feed_bodies"))
+def write_quarantine(spark: SparkSession, scan: feed_csv.FeedScan, lake: Lake, days) -> None:
+    """Replace what the lake's side tables hold for ``days`` with the rejected records and bodies, and why."""
+    for name, rejected in (("feed_records", scan.rejected_records), ("feed_bodies", scan.rejected_bodies)):
+        replace_partitions(spark, rejected, lake.quarantine(name), RAW_PARTITIONS, days, rejected.schema)
+
+
+def scan_feed_days(spark: SparkSession, lake: Lake, responses: DataFrame, days) -> feed_csv.FeedScan:
+    """The feed rows of ``days``; rejected records and bodies go to the lake's side tables.
+
+    Answers are split once, into a working table with a partition for each day.
+    """
+    path = f"{lake.root}/_staging/feed-{uuid.uuid4().hex[:8]}"
+    answers = feed_csv.latest_answers(responses.where(F.col("ds").isin(days)))
+    clustered(feed_csv.tokenize_answers(answers), RAW_PARTITIONS).write.partitionBy(*RAW_PARTITIONS).parquet(path)
+    scan = feed_csv.scan_tokens(spark.read.schema(feed_csv.TOKEN_SCHEMA).parquet(path))
+    write_quarantine(spark, scan, lake, days)
+    return scan
 
 
 def land_raw_days(spark: SparkSession, lake: Lake, responses: DataFrame, days) -> dict:
@@ -68,10 +81,7 @@ def land_raw_days(spark: SparkSession, lake: Lake, responses: DataFrame, days) -
     use_utc(spark)
     days = as_dates(days)
     started = _now()
-    scan = feed_csv.feed_window_scan(responses, days[0], days[-1])
-    rows = scan.rows.where(F.col("ds").isin(days))
-    write_quarantine(scan, lake)
-    counts = _replace_raw(spark, lake, rows, days)
+    counts = _replace_raw(spark, lake, scan_feed_days(spark, lake, responses, days).rows, days)
     record_commits(spark, lake, "raw", counts, started)
     return counts
 
@@ -212,17 +222,22 @@ def _responses(spark, tables_dir):
 
 def answered_days(responses: DataFrame) -> list[dt.date]:
     """Window days that have at least one successful answer (bounded by the calendar)."""
-    ok = responses.where(F.col("status_code") == 200).select("ds").distinct()
+    ok = responses.where((F.col("status_code") == 200) & F.col("ds").isNotNull()).select("ds").distinct()
     return sorted(r["ds"] for r in ok.collect())
 
 
-def feed_window_scan(spark: SparkSession, tables_dir: str, first=None, last=None) -> DataFrame:
-    """Typed feed rows of the window (default: every answered day)."""
+def feed_window_scan(spark: SparkSession, tables_dir: str, first=None, last=None, lake: Lake | None = None) -> DataFrame:
+    """Typed feed rows of the window (default: every answered day).
+
+    What is rejected goes to the side tables of ``lake`` (default: a new one).
+    """
     responses = _responses(spark, tables_dir)
-    if first is None or last is None:
-        days = answered_days(responses) or [dt.date(1970, 1, 1)]
-        first, last = first or days[0], last or days[-1]
-    return feed_csv.feed_window_scan(responses, first, last).rows.select(*RAW_NAMES)
+    if first is not None:
+        responses = responses.where(F.col("ds") >= F.lit(first).cast("date"))
+    if last is not None:
+        responses = responses.where(F.col("ds") <= F.lit(last).cast("date"))
+    lake = lake or Lake(new_run_root(spark, "feed_window_scan"))
+    return scan_feed_days(spark, lake, responses, answered_days(responses)).rows.select(*RAW_NAMES)
 
 
 def raw_day_scan(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:

@@ -1,8 +1,8 @@
 """End-to-end refresh of a range of days: feed answers, raw layer, facts, both marts.
 
 All days of the range move through each layer in one job per layer, and
-each layer only takes the days whose upstream commit exists: a run day
-without a successful feed answer lands nothing and writes no mart row.
+each layer only takes the days whose upstream commit is in the run ledger: a
+run day without a successful feed answer lands nothing and writes no mart row.
 """
 
 from __future__ import annotations
@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.operators import marts as M
+from tremorlake.operators.ledger import committed_days
 from tremorlake.operators.tables import (
     Lake,
     ensure_tables,
     read_depth,
     read_facts,
+    read_ledger,
     read_raw,
     read_summary,
     record_commits,
@@ -45,16 +47,30 @@ def refresh_marts_on(
         record_commits(spark, lake, "daily_avg_depth", {d: 1 for d in depth_dates}, started)
 
 
+def _committed(spark: SparkSession, lake: Lake, layer: str, days) -> list[dt.date]:
+    """Those of ``days`` whose load into ``layer`` is committed."""
+    done = committed_days(read_ledger(spark, lake), layer).where(F.col("ds").isin(days))
+    return sorted(r["ds"] for r in done.collect())
+
+
+def refresh_from_raw(spark: SparkSession, lake: Lake, days, now=None) -> None:
+    """Load the committed raw days among ``days`` as facts, and of these the committed ones into both marts."""
+    landed = _committed(spark, lake, "raw", days)
+    if landed:
+        loads.load_fact_days(spark, lake, read_raw(spark, lake), landed, "replace")
+    loaded = _committed(spark, lake, "ods", landed)
+    refresh_marts_on(spark, lake, read_facts(spark, lake), loaded, loaded, now)
+
+
 def run_layered_refresh(spark: SparkSession, lake: Lake, responses: DataFrame, first, last, now=None) -> DataFrame:
     """Raw, facts and marts for the committed run days of the range; returns both marts by date."""
     use_utc(spark)
     a, b = M.check_range(first, last)
     in_range = responses.where(F.col("ds").between(F.lit(a), F.lit(b)))
-    committed = loads.answered_days(in_range)
-    if committed:
-        loads.land_raw_days(spark, lake, responses, committed)
-        loads.load_fact_days(spark, lake, read_raw(spark, lake), committed, "replace")
-        refresh_marts_on(spark, lake, read_facts(spark, lake), committed, committed, now)
+    answered = loads.answered_days(in_range)
+    if answered:
+        loads.land_raw_days(spark, lake, responses, answered)
+        refresh_from_raw(spark, lake, answered, now)
     return M.marts_by_date(read_summary(spark, lake), read_depth(spark, lake))
 
 

@@ -33,6 +33,7 @@ _BOM = "﻿"
 # One output row per header and per data record of each answer.
 TOKEN_SCHEMA = T.StructType(
     [
+        T.StructField("chunk_id", T.LongType()),
         T.StructField("request_id", T.LongType()),
         T.StructField("ds", T.DateType()),
         T.StructField("is_header", T.BooleanType()),
@@ -83,7 +84,7 @@ def _tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = [f.name for f in TOKEN_SCHEMA.fields]
     for pdf in batches:
         rows: list[tuple] = []
-        for rid, ds, body in zip(pdf["request_id"], pdf["ds"], pdf["body"]):
+        for cid, rid, ds, body in zip(pdf["chunk_id"], pdf["request_id"], pdf["ds"], pdf["body"]):
             records = _split_records(body) if isinstance(body, str) else []
             header = records[0][1] if records else []
             if records and header == [""]:
@@ -94,7 +95,7 @@ def _tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             missing = [n for n in FEED_NAMES if n not in pos]
             extra_idx = [i for i, n in enumerate(header) if n not in _FEED_SET]
             rows.append(
-                (rid, ds, True, 1, len(header), len(header), missing, None)
+                (cid, rid, ds, True, 1, len(header), len(header), missing, None)
                 + (None,) * len(FEED_NAMES)
             )
             for line_no, rec in records[1:]:
@@ -109,14 +110,14 @@ def _tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     vals = (None,) * len(FEED_NAMES)
                     extra = None
                 rows.append(
-                    (rid, ds, False, line_no, len(rec), len(header), missing, extra) + vals
+                    (cid, rid, ds, False, line_no, len(rec), len(header), missing, extra) + vals
                 )
         yield pd.DataFrame.from_records(rows, columns=cols)
 
 
 def tokenize_answers(answers: DataFrame) -> DataFrame:
-    """Split answer bodies (request_id, ds, body) into header and record rows."""
-    return answers.select("request_id", "ds", "body").mapInPandas(_tokenize, TOKEN_SCHEMA)
+    """Split answer bodies (chunk_id, request_id, ds, body) into header and record rows."""
+    return answers.select("chunk_id", "request_id", "ds", "body").mapInPandas(_tokenize, TOKEN_SCHEMA)
 
 
 _NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
@@ -150,7 +151,7 @@ def typed_records(tokens: DataFrame) -> DataFrame:
             t = t.try_cast("double")
         cols.append(t.alias(name))
     return tokens.where(~F.col("is_header")).select(
-        "request_id", "line_no", _reject_reason().alias("reject_reason"), "extra", *cols
+        "chunk_id", "request_id", "line_no", _reject_reason().alias("reject_reason"), "extra", *cols
     )
 
 
@@ -177,16 +178,15 @@ def latest_answers(responses: DataFrame, first_day=None, last_day=None) -> DataF
 class FeedScan:
     """Result of reading feed answers: good rows and what was set aside."""
 
-    rows: DataFrame  # ds + 22 typed feed columns + extra (JSON text of extra columns)
+    rows: DataFrame  # ds + 22 typed feed columns + extra (JSON text of extra columns) + chunk_id
     rejected_records: DataFrame  # request_id, ds, line_no, reason
     rejected_bodies: DataFrame  # request_id, ds, missing
 
 
-def scan_answers(answers: DataFrame) -> FeedScan:
-    """Parse chosen answers (request_id, ds, body) into typed rows and quarantines."""
-    tokens = tokenize_answers(answers)
+def scan_tokens(tokens: DataFrame) -> FeedScan:
+    """Typed rows and quarantines of split answers. Each reads ``tokens`` anew, so a caller of several stores them."""
     records = typed_records(tokens)
-    rows = records.where(F.col("reject_reason").isNull()).select(*RAW_NAMES, "extra")
+    rows = records.where(F.col("reject_reason").isNull()).select(*RAW_NAMES, "extra", "chunk_id")
     rejected = records.where(F.col("reject_reason").isNotNull()).select(
         "request_id", "ds", "line_no", F.col("reject_reason").alias("reason")
     )
@@ -198,7 +198,7 @@ def scan_answers(answers: DataFrame) -> FeedScan:
 
 def feed_window_scan(responses: DataFrame, first_day, last_day) -> FeedScan:
     """Typed feed rows for the window days ``first_day`` .. ``last_day`` (inclusive)."""
-    return scan_answers(latest_answers(responses, first_day, last_day))
+    return scan_tokens(tokenize_answers(latest_answers(responses, first_day, last_day)))
 
 
 def _unquote(x: Column) -> Column:
@@ -250,9 +250,8 @@ def feed_fetch_status(responses: DataFrame) -> DataFrame:
         F.count_if(F.col("status_code") == 200).alias("n_ok"),
     )
     tokens = tokenize_answers(latest_answers(responses))
-    records = tokens.groupBy("request_id").agg(F.count_if(~F.col("is_header")).alias("data_records"))
-    chosen = latest_answers(responses).select("chunk_id", "request_id").join(records, "request_id", "left")
-    return per.join(chosen.select("chunk_id", "data_records"), "chunk_id", "left").select(
+    records = tokens.groupBy("chunk_id").agg(F.count_if(~F.col("is_header")).alias("data_records"))
+    return per.join(records, "chunk_id", "left").select(
         "chunk_id",
         "ds",
         "attempts",

@@ -31,7 +31,7 @@ from tremorlake.plans import loads
 from tremorlake.plans.marts import seeded_lake
 from tremorlake.plans.refresh import refresh_marts_on
 from tremorlake.schemas import FACT_SCHEMA, FEED_RESPONSE_SCHEMA, RAW_NAMES, RAW_SCHEMA
-from tremorlake.session import new_run_root, use_utc
+from tremorlake.session import new_run_root, stored, use_utc
 from tremorlake.sources import feed_csv, snapshots
 from tremorlake.streaming.batches import land_in_waves, read_parts, run_stream, write_batch_part
 
@@ -285,55 +285,29 @@ RAW_CHUNK_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("extra", T.St
 
 
 def ingest_answer_batch(spark: SparkSession, lake: Lake, batch: DataFrame, batch_id: int, ledger_root: str) -> None:
-    """Replace each chunk's rows with its newest successful answer in the batch, if newer than landed."""
-    ok = batch.where(F.col("status_code") == 200)
+    """Replace each chunk's rows with its newest successful answer in the batch, if newer than landed.
+
+    The days of those answers are rewritten whole, so a day keeps few files however
+    many chunks it has. A replayed batch takes the same answers and leaves the same days.
+    """
+    ok = batch.where((F.col("status_code") == 200) & F.col("ds").isNotNull())
     newest = ok.groupBy("chunk_id").agg(
         F.max(F.struct("requested_at", "request_id", "ds", "body")).alias("a")
     ).select("chunk_id", "a.requested_at", "a.request_id", "a.ds", "a.body")
     landed = read_parts(spark, ledger_root, _CHUNK, batch_id).groupBy("chunk_id").agg(
         F.max(F.struct("requested_at", "request_id")).alias("l")
     )
-    take = newest.join(landed, "chunk_id", "left").where(
+    take = stored(newest.join(landed, "chunk_id", "left").where(
         F.col("l").isNull() | (F.struct("requested_at", "request_id") > F.col("l"))
-    ).drop("l")
-    take = take.cache()
-    try:
-        keys = [(r["ds"], r["chunk_id"]) for r in take.select("ds", "chunk_id").collect()]
-        if not keys:
-            write_batch_part(take.select("chunk_id", "requested_at", "request_id"), ledger_root, batch_id)
-            return
-        records = feed_csv.typed_records(feed_csv.tokenize_answers(take))
-        chunk_of = take.select("request_id", "chunk_id")
-        good = records.where(F.col("reject_reason").isNull()).join(chunk_of, "request_id").select(*RAW_CHUNK_SCHEMA.names)
-        write_batch_part(
-            records.where(F.col("reject_reason").isNotNull()).select("request_id", "ds", "line_no", F.col("reject_reason").alias("reason")),
-            lake.quarantine("feed_records"), batch_id,
-        )
-        replace_keys(spark, good, lake.raw, ("ds", "chunk_id"), keys, RAW_CHUNK_SCHEMA)
-        write_batch_part(take.select("chunk_id", "requested_at", "request_id"), ledger_root, batch_id)
-    finally:
-        take.unpersist()
-
-
-def replace_keys(spark, rows: DataFrame, path: str, cols, keys, schema: T.StructType) -> None:
-    """Replace exactly the partitions ``keys`` (tuples over ``cols``) with ``rows``, emptied ones included."""
-    from tremorlake.operators.tables import _partition_text
-
-    rows = rows.cache()
-    try:
-        new_keys = {tuple(r) for r in rows.select(*cols).distinct().collect()}
-        if new_keys:
-            (
-                rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .option("compression", loads.RAW_CODEC).partitionBy(*cols).parquet(path)
-            )
-        data_schema = T.StructType([f for f in schema.fields if f.name not in cols])
-        for key in set(keys) - new_keys:
-            sub = "/".join(f"{c}={_partition_text(v)}" for c, v in zip(cols, key))
-            if path_exists(spark, f"{path}/{sub}"):
-                spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/{sub}")
-    finally:
-        rows.unpersist()
+    ).drop("l"), "feed-answers")
+    days = sorted(r["ds"] for r in take.select("ds").distinct().collect())
+    scan = feed_csv.scan_tokens(stored(feed_csv.tokenize_answers(take), "feed-tokens"))
+    write_batch_part(scan.rejected_records, lake.quarantine("feed_records"), batch_id)
+    write_batch_part(scan.rejected_bodies, lake.quarantine("feed_bodies"), batch_id)
+    kept = read_table(spark, lake.raw, RAW_CHUNK_SCHEMA).where(F.col("ds").isin(days)).join(take.select("chunk_id"), "chunk_id", "left_anti")
+    rows = stored(scan.rows.select(*RAW_CHUNK_SCHEMA.names).unionByName(kept), "raw-days")
+    replace_partitions(spark, rows, lake.raw, loads.RAW_PARTITIONS, days, RAW_CHUNK_SCHEMA, loads.RAW_CODEC)
+    write_batch_part(take.select("chunk_id", "requested_at", "request_id"), ledger_root, batch_id)
 
 
 def streaming_raw_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
