@@ -2,8 +2,9 @@
 
 Menus, notices and other furniture of a site recur in many of its documents. Lines are
 hashed without white space and in lower case, and counted by distinct documents per
-host, copies of a document counting once. Lines above the limit are taken out. What is
-left decides: a document that consisted mostly of them is rejected.
+host, copies of a document counting once. Lines that reach the limit are taken out,
+however large the host is. What is left decides: a document that consisted mostly of
+them is rejected.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from tremorlake.llm.columns import BLANKS, has_word, let, windows, without, word
 from tremorlake.session import stored
 
 SYMBOLS = "#*$%&|<>"
-#: A line is furniture if over this share of a host's documents have it, and at least so many.
-LINE_SHARE, LINE_DOCUMENTS = 0.1, 10
+#: A line is furniture if at least so many distinct documents of a host have it.
+LINE_DOCUMENTS = 10
 #: A document is depleted if less than this share of its word characters is left.
 LEFT_SHARE = 0.3
 
@@ -69,24 +70,20 @@ def text_stats(text: Column) -> dict[str, Column]:
     return {k: v if k == "_words" else v.cast("long") for k, v in found.items()}
 
 
-def furniture(
-    docs: DataFrame, host_col: str = "source", text_col: str = "text", share: float = LINE_SHARE, least: int = LINE_DOCUMENTS
-) -> DataFrame:
-    """(``host``, ``furniture``): per host, the keys of lines that too many of its documents have."""
+def furniture(docs: DataFrame, host_col: str = "source", text_col: str = "text", least: int = LINE_DOCUMENTS) -> DataFrame:
+    """(``host``, ``doc``, ``spots``): where distinct texts have lines that too many documents of their host share.
+
+    ``doc`` is the text's hash. A spot is a line's place in the text, from 0, and its number of word characters.
+    """
     text = F.col(text_col)
-    rows = docs.select(
-        F.col(host_col).alias("host"), F.xxhash64(text).alias("doc"),
-        F.array_distinct(F.transform(_lines(text), line_key)).alias("lines"),
-    )
-    seen = rows.select("host", "doc", F.explode_outer("lines").alias("line")).distinct()
-    # A document counts for its host under the line NULL, which each document gets once.
-    every = seen.select("host", "doc").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("documents"))
-    common = stored(seen.where("line is not null").groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least), "line-rules-common")
-    every = stored(every, "line-rules-hosts")
-    over = common.join(every.withColumnRenamed("host", "_h"), F.col("host").eqNullSafe(F.col("_h"))).where(
-        F.col("n") > F.col("documents") * F.lit(share)
-    )
-    return over.groupBy("host").agg(F.collect_list("line").alias("furniture"))
+    texts = docs.select(F.col(host_col).alias("host"), F.xxhash64(text).alias("doc"), F.split(text, "\n").alias("lines"))
+    lines = texts.select("host", "doc", F.posexplode("lines").alias("at", "line")).where(has_word(F.col("line")))
+    keyed = lines.select("host", "doc", "at", line_key(F.col("line")).alias("key"), F.length(without(F.col("line"), BLANKS)).alias("chars"))
+    shared = keyed.select("host", "doc", "key").distinct().groupBy("host", "key").agg(F.count(F.lit(1)).alias("n"))
+    common = stored(shared.where(F.col("n") >= least).select(F.col("host").alias("_host"), F.col("key").alias("_key")), "line-rules-common")
+    found = keyed.join(common, (F.col("key") == F.col("_key")) & F.col("host").eqNullSafe(F.col("_host")))
+    # Copies of a text have the same spots, which a set holds once.
+    return found.groupBy("host", "doc").agg(F.collect_set(F.struct("at", "chars")).alias("spots"))
 
 
 def judge(docs: DataFrame, host_col: str = "source", text_col: str = "text", clean: bool = False) -> DataFrame:
@@ -97,25 +94,24 @@ def judge(docs: DataFrame, host_col: str = "source", text_col: str = "text", cle
     furniture lines are taken out of the texts. NULL texts count as empty; NULL hosts are one host. Every
     input row gives one row.
     """
-    over = stored(furniture(docs, host_col, text_col).withColumnRenamed("host", "_host"), "line-rules-furniture")
-    joined = docs.join(over, F.col(host_col).eqNullSafe(F.col("_host")), "left")
-    text, drop = F.col(text_col), F.coalesce("furniture", F.array().cast("array<bigint>"))
-    is_furniture = lambda line: F.array_contains(drop, line_key(line))
-    lost = F.aggregate(
-        F.filter(_lines(text), is_furniture), F.lit(0), lambda n, x: n + F.length(without(x, BLANKS))
-    )
-    lost = F.when(F.size(drop) > 0, lost).otherwise(0)
-    stats = text_stats(text)
-    judged = joined.select(*[docs[c] for c in docs.columns], drop.alias("_drop"), lost.alias("_lost"), *[v.alias(k) for k, v in stats.items()])
+    spots = stored(furniture(docs, host_col, text_col).toDF("_host", "_text", "_spots"), "line-rules-furniture")
+    text = F.col(text_col)
+    # Counted before the join, so that texts are moved only if they are to be cleaned.
+    judged = docs.select("*", F.xxhash64(text).alias("_doc"), *[v.alias(k) for k, v in text_stats(text).items()])
     n_words, repeats = F.col("_words.n_words").cast("long"), F.col("_words.n_repeat_words").cast("long")
-    judged = judged.withColumns({"n_words": n_words, "n_repeat_words": repeats})
+    judged = judged.withColumns({"n_words": n_words, "n_repeat_words": repeats}).drop("_words")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    judged = judged.withColumn("base_failed", failed).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("word_chars") - F.col("_lost") >= F.col("word_chars") * F.lit(LEFT_SHARE))
+    judged = judged.withColumn("base_failed", failed)
+    judged = judged.join(spots, (F.col("_doc") == F.col("_text")) & F.col(host_col).eqNullSafe(F.col("_host")), "left")
+    lost = F.coalesce(F.aggregate("_spots", F.lit(0), lambda n, x: n + x["chars"]), F.lit(0))
+    judged = judged.withColumn(
+        "kept", ~F.col("base_failed") & (F.col("word_chars") - lost >= F.col("word_chars") * F.lit(LEFT_SHARE))
     )
     if clean:
-        left = F.array_join(
-            F.filter(F.split(text_col, "\n"), lambda x: ~has_word(x) | ~F.array_contains("_drop", line_key(x))), "\n"
-        )
-        judged = judged.withColumn(text_col, F.when(F.col("_lost") > 0, left).otherwise(F.col(text_col)))
-    return judged.drop("_drop", "_lost", "_words")
+        def left(lines: Column) -> Column:
+            places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_spots.at"))
+            return F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
+
+        cleaned = F.when(F.col("_spots").isNotNull(), let(F.split(text, "\n"), left)).otherwise(text)
+        judged = judged.withColumn(text_col, cleaned)
+    return judged.drop("_doc", "_host", "_text", "_spots")
