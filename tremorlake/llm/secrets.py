@@ -39,13 +39,17 @@ SENSITIVE = {
 PLACEHOLDER = re.compile(r"(?i)^(?:x+|\*+|none|null|true|false|todo|changeme|change_me|example.*|your[-_ ].*|<.*>|\$\{.*\}|%.*%)$")
 LEAST_SCORE = 5
 
-_PAIR = re.compile(
-    r"""(?:\b(?:const|let|var|export|final|static|string)\x20{1,4})?
-        ["']?(?P<name>[A-Za-z_][A-Za-z0-9_.\-]{0,79})["']?
-        [\x20\t]{0,8}(?::=|=>|[:=])[\x20\t]{0,8}
-        (?:"(?P<double>[^"\n]{1,4096})"|'(?P<single>[^'\n]{1,4096})'|(?P<bare>[^\s"'`,;(){}\[\]<>]{1,4096}))""",
+# Possessive parts and one try per run of name characters keep the time linear in the text's length.
+_TARGET = re.compile(
+    r"""(?<![A-Za-z0-9_.\-])[0-9.\-]*+(?P<name>[A-Za-z_][A-Za-z0-9_.\-]*+)["']?
+        (?:[\x20\t]++(?:as[\x20\t]++)?string\b|\[\w*+\])?+
+        [\x20\t]*+(?P<sign>:=|=>|[:=])[\x20\t]*+""",
     re.ASCII | re.IGNORECASE | re.VERBOSE,
 )
+_LITERAL = re.compile(r""""(?P<double>[^"\n]++)"|'(?P<single>[^'\n]++)'|(?P<bare>[^\s"'`,;(){}\[\]<>]++)""", re.ASCII)
+#: What may be a type between a colon and an equals sign. It ends at the next colon, so no part is read for two names.
+_TYPE = re.compile(r"""((?:[^:=\n"`;{}]++|::)*+)(?:(?<=[\x20\t])=(?![=>~])|=(?=["']))[\x20\t]*+""")
+_TYPE_NAME = re.compile(r"(?:&(?:'\w++[\x20\t]++)?)?+(?:[A-Za-z_][\w.:]*+)?+[?*]*+", re.ASCII)
 
 
 def base_spans(text: str, lowered: str) -> list[tuple[int, int, int]]:
@@ -69,17 +73,48 @@ def score(name: str, value: str) -> int:
     return weight + (bits >= 2.5) + (classes >= 2) + (classes >= 3) - (" " in value) - 2 * value.isalpha()
 
 
+def _is_type(found: str) -> bool:
+    """Whether ``found`` is a type: names joined by ``|``, each with or without arguments in brackets."""
+    depth, outer = 0, []
+    for c in found:
+        if c in "[<(":
+            depth += 1
+        elif c in "])>":
+            depth -= 1
+            if depth < 0:
+                return False
+        elif not depth:
+            outer.append(c)
+    return not depth and all(_TYPE_NAME.fullmatch(x.strip(" \t")) for x in "".join(outer).split("|"))
+
+
+def _pairs(text: str) -> Iterator[tuple[str, re.Match]]:
+    """Names with the literals that they are assigned."""
+    at = 0
+    while target := _TARGET.search(text, at):
+        at = target.end()
+        value = _LITERAL.match(text, at)
+        declared = _TYPE.match(text, at) if target["sign"] == ":" else None
+        if declared and _is_type(declared[1]) and (typed := _LITERAL.match(text, declared.end())):
+            # Before a bare word, a word with a digit may as well be the value itself.
+            if value and value["bare"] and typed["bare"] and any(map(str.isdigit, value["bare"])):
+                yield target["name"], value
+            value = typed
+        if value:
+            at = value.end()
+            yield target["name"], value
+
+
 def literal_spans(text: str) -> list[tuple[int, int, int]]:
     """Literals that reach a sensitive name, directly or through constants, as (start, kind, end)."""
     constants: dict[str, tuple[int, int]] = {}
     found = set()
-    for m in _PAIR.finditer(text):
-        group = "double" if m["double"] else "single" if m["single"] else "bare"
-        start, end = m.span(group)
-        if group == "bare" and m["bare"] in constants:
-            start, end = constants[m["bare"]]
-        constants[m["name"]] = (start, end)
-        if score(m["name"], text[start:end]) >= LEAST_SCORE:
+    for name, value in _pairs(text):
+        start, end = value.span(value.lastgroup)
+        if value["bare"] in constants:
+            start, end = constants[value["bare"]]
+        constants[name] = (start, end)
+        if score(name, text[start:end]) >= LEAST_SCORE:
             found.add((start, 3, end))
     return sorted(found)
 
