@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -120,14 +122,16 @@ def literal_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def find_secrets(text: str | None) -> list[dict]:
-    """All spans of a text by start, then kind; a literal inside a pattern's match is not told twice."""
+    """All spans of a text by start, then kind; a literal that lies whole inside a pattern's match is not told twice."""
     if not text:
         return []
     lowered = text.lower()
     spans = base_spans(text, lowered)
     if any(part in lowered for part in SENSITIVE):
-        fixed = sorted(spans)
-        spans += [x for x in literal_spans(text) if not any(s < x[2] and x[0] < e for s, _, e in fixed)]
+        starts = sorted(s for s, _, _ in spans)
+        # The furthest end of the matches that start no later than each start.
+        ends = [0, *accumulate((e for _, _, e in sorted(spans)), max)]
+        spans += [x for x in literal_spans(text) if ends[bisect_right(starts, x[0])] < x[2]]
     return [{"kind": KINDS[k], "start": s, "end": e} for s, k, e in sorted(spans)]
 
 
