@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.llm import (
-    line_dedup, line_rules, mixing, packing, quality_model, secrets, shards, simhash, token_counts, vectors,
+    fingerprints, line_dedup, line_rules, manifest, mixing, packing, phrases, quality_model, secrets, shards, simhash, token_counts,
+    vectors,
 )
 from tremorlake.llm.tokenizer import tokenizer_path
 
@@ -91,3 +92,23 @@ def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     base = told(F.filter(spans, lambda s: s["kind"].isin(*secrets.BASE_KINDS)))
     return found.select("doc_id", *map(number, secrets.BASE_KINDS), F.sha2(base, 256).alias("base_sha256"), told(spans).alias("spans"))
+
+
+def fingerprints_under_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint, and how near it stays when the next document overwrites the text's last quarter."""
+    return fingerprints.with_edits(_documents(spark, tables_dir), share=4)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 most telling phrases of two to five words that come 100 times or more."""
+    return phrases.collocations(_documents(spark, tables_dir), support=100, most_words=5, top=2000)
+
+
+def tampering_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle tree over all documents, and whether each still proves the root after a seventh of them are tampered with."""
+    hit = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    found = manifest.tampered(
+        _documents(spark, tables_dir), ["doc_id", "source", "lang", "n_chars", "text"], {"n_chars": F.col("n_chars") + 1}, hit
+    )
+    same = (F.col("folded_root") == F.col("root")).alias("verified")
+    return found.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", same)
