@@ -16,6 +16,7 @@ phrase that hits the bits of others is counted in vain and dropped by its exact
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,8 +31,8 @@ from tremorlake.session import stored
 SHARDS = 8
 #: The largest bit set, in bits, and how many bits each of its phrases should have to itself.
 MOST_BITS, BITS_EACH = 1 << 27, 24
-#: Words that a task works on at once.
-WORDS_AT_ONCE = 1 << 20
+#: Words that a task works on at once, and phrases whose numbers it keeps before it hands them on.
+WORDS_AT_ONCE, PHRASES_HELD = 1 << 20, 1 << 19
 #: Ends a piece of text. No UTF-8 text has this byte.
 _END = b"\xff"
 _PIECES = bytes.maketrans(b".,;:!?\n\x0b\f\r", b"\n" * 10)
@@ -157,12 +158,11 @@ def _counted(docs: DataFrame, candidates: list[Bits], support: int) -> DataFrame
     """(``lang``, ``phrase``, ``words``, ``n``): the candidates with ``support``, counted by their words in all texts."""
     shared = docs.sparkSession.sparkContext.broadcast(candidates)
 
-    def count(lang: str, texts: list[bytes | None]) -> tuple[list[bytes], list[int], list[int]]:
+    def count(lang: str, texts: list[bytes | None], total: Counter) -> None:
         words = [w for t in texts for w in text_words(t)]
         hashes = np.fromiter(map(_word_hash.__getitem__, words), np.uint64, len(words))
         number: dict[bytes, int] = {}
         own = np.fromiter((number.setdefault(w, len(number)) for w in words), np.int64, len(words))
-        phrases, sizes, times = [], [], []
         code, language = np.zeros(len(words), np.int64), np.full(len(words), _language_hash(lang), np.uint64)
         for size, key in enumerate(phrase_keys(hashes, language, len(shared.value), shared.value), 1):
             at = np.flatnonzero(key)
@@ -170,21 +170,26 @@ def _counted(docs: DataFrame, candidates: list[Bits], support: int) -> DataFrame
             pairs = code[at] * len(number) + own[at + size - 1]
             _, first, same, n = np.unique(pairs, return_index=True, return_inverse=True, return_counts=True)
             code[at] = same
-            phrases += [b" ".join(words[i : i + size]) for i in at[first].tolist()]
-            sizes += [size] * len(first)
-            times += n.tolist()
-        return phrases, sizes, times
+            for i, times in zip(at[first].tolist(), n.tolist()):
+                total[lang, size, b" ".join(words[i : i + size])] += times
+
+    def told(total: Counter) -> pa.RecordBatch:
+        langs, sizes, phrases = zip(*total) if total else ((), (), ())
+        columns = [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int32()), pa.array(total.values(), pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: Counter = Counter()
         for b in batches:
             langs, texts = b.column(0).to_pylist(), b.column(1).to_pylist()
             for lang in sorted(set(langs)):
                 own = [t for t, x in zip(texts, langs) if x == lang]
                 for rows in _in_parts([len(t or b"") // 4 + 1 for t in own]):
-                    phrases, sizes, times = count(lang, own[rows])
-                    phrase = pa.array(phrases, pa.binary()).cast(pa.string())
-                    columns = [pa.array([lang] * len(phrases), pa.string()), phrase, pa.array(sizes, pa.int32()), pa.array(times, pa.int64())]
-                    yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "n"])
+                    count(lang, own[rows], total)
+                    if len(total) > PHRASES_HELD:
+                        yield told(total)
+                        total.clear()
+        yield told(total)
 
     found = docs.select("lang", "text").mapInArrow(run, "lang string, phrase string, words int, n long")
     return found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= support)
