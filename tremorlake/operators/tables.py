@@ -1,10 +1,10 @@
 """Tables of the lake: layout, creation, day replacement, keyed upserts, checks.
 
-All writes go through Spark's Parquet writer. Replacing days and upserting
-keys use dynamic partition overwrite: Spark stages the new files and swaps
-only the partitions present in the new rows, so a failed job leaves the old
-partitions in place. Keyed marts are partitioned by their date key, which
-turns an upsert into a partition overwrite that never reads the target.
+All writes go through Spark's Parquet writer. Replaced days are written beside
+the table and change places with the old ones as whole folders
+(``tremorlake.operators.swap``), so a run that is stopped leaves each day old or
+new. Upserting keys uses dynamic partition overwrite: keyed marts are partitioned
+by their date key, which makes an upsert an overwrite that never reads the target.
 """
 
 from __future__ import annotations
@@ -14,11 +14,11 @@ import time
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tremorlake.operators.swap import moved_aside, staging, swap_in
 from tremorlake.schemas import (
     DEPTH_KEY,
     DEPTH_SCHEMA,
@@ -76,10 +76,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Rows of a Parquet table with a fixed schema, columns in schema order."""
+    """Rows of a Parquet table with a fixed schema, columns in schema order.
+
+    Where a stopped replacement has moved a day aside and not yet put in the new one, the old one is read.
+    """
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    rows = spark.read.schema(schema).parquet(path).select(*schema.names)
+    for folder in moved_aside(spark, path):
+        home = folder.rsplit("/", 1)[0]
+        rows = rows.unionByName(spark.read.schema(schema).option("basePath", home).parquet(folder).select(*schema.names))
+    return rows
 
 
 def read_raw(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -165,55 +172,25 @@ def replace_partitions(
     path: str,
     partition_cols: Sequence[str],
     replace_values: Iterable,
-    table_schema: T.StructType,
     compression: str | None = None,
 ) -> dict:
     """Replace every partition whose first column is in ``replace_values`` with ``rows``.
 
-    Partitions the new rows fill are swapped in by dynamic partition
-    overwrite (staged, then moved on commit). Old partitions of those values
-    that the new rows do not fill, including whole days whose new rows are
-    empty, are overwritten with no rows. Other partitions are untouched.
-    Returns the new row count per value of the first partition column.
+    The new rows are written beside the table, so ``rows`` may read what they replace.
+    Then whole folders of the first column change places; one without new rows ends up
+    absent. Other partitions are untouched. A run that is stopped at any step leaves each
+    folder old or new, and the next write finishes it. Returns the new row count per value.
     """
     first = partition_cols[0]
     replace_values = sorted(set(replace_values))
-    rows = rows.where(F.col(first).isin(replace_values)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        written = [
-            tuple(r)
-            for r in rows.groupBy(*partition_cols).count().collect()
-        ]
-        new_keys = {w[:-1] for w in written}
-        counts: dict = {v: 0 for v in replace_values}
-        for w in written:
-            counts[w[0]] = counts.get(w[0], 0) + w[-1]
-        old_keys: set = set()
-        if path_exists(spark, path):
-            old_keys = {
-                tuple(r)
-                for r in spark.read.schema(table_schema)
-                .parquet(path)
-                .where(F.col(first).isin(replace_values))
-                .select(*partition_cols)
-                .distinct()
-                .collect()
-            }
-        if new_keys:
-            writer = clustered(rows, partition_cols).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            )
-            if compression:
-                writer = writer.option("compression", compression)
-            writer.partitionBy(*partition_cols).parquet(path)
-        data_schema = T.StructType(
-            [f for f in table_schema.fields if f.name not in partition_cols]
-        )
-        for key in sorted(old_keys - new_keys, key=lambda k: tuple(map(str, k))):
-            sub = "/".join(f"{c}={_partition_text(v)}" for c, v in zip(partition_cols, key))
-            spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/{sub}")
-    finally:
-        rows.unpersist()
+    staged = staging(path)
+    writer = clustered(rows.where(F.col(first).isin(replace_values)), partition_cols).write
+    if compression:
+        writer = writer.option("compression", compression)
+    writer.partitionBy(*partition_cols).parquet(staged.new())
+    written = read_table(spark, staged.new(), T.StructType([rows.schema[first]]))
+    counts = dict.fromkeys(replace_values, 0) | {r[0]: r[1] for r in written.groupBy(first).count().collect()}
+    swap_in(spark, staged, [f"{first}={_partition_text(v)}" for v in replace_values])
     return counts
 
 

@@ -1,8 +1,7 @@
 """Loading jobs: feed answers to the raw layer, raw days to the fact table.
 
-Writes go through ``replace_partitions`` (staged dynamic partition
-overwrite of exactly the requested days, emptied days included) or a plain
-append. Every commit is recorded in the lake's run ledger after the data is
+Writes go through ``replace_partitions`` (exactly the requested days change
+places with new ones, emptied days included) or a plain append. Every commit is recorded in the lake's run ledger after the data is
 in place, so a reader of the ledger never sees a day before its rows.
 """
 
@@ -56,7 +55,7 @@ def as_dates(days) -> list[dt.date]:
 def write_quarantine(spark: SparkSession, scan: feed_csv.FeedScan, lake: Lake, days) -> None:
     """Replace what the lake's side tables hold for ``days`` with the rejected records and bodies, and why."""
     for name, rejected in (("feed_records", scan.rejected_records), ("feed_bodies", scan.rejected_bodies)):
-        replace_partitions(spark, rejected, lake.quarantine(name), RAW_PARTITIONS, days, rejected.schema)
+        replace_partitions(spark, rejected, lake.quarantine(name), RAW_PARTITIONS, days)
 
 
 def scan_feed_days(spark: SparkSession, lake: Lake, responses: DataFrame, days) -> feed_csv.FeedScan:
@@ -88,7 +87,7 @@ def land_raw_days(spark: SparkSession, lake: Lake, responses: DataFrame, days) -
 
 def _replace_raw(spark, lake, rows, days) -> dict:
     return replace_partitions(
-        spark, rows.select(*RAW_STORED_SCHEMA.names), lake.raw, RAW_PARTITIONS, days, RAW_STORED_SCHEMA, RAW_CODEC
+        spark, rows.select(*RAW_STORED_SCHEMA.names), lake.raw, RAW_PARTITIONS, days, RAW_CODEC
     )
 
 
@@ -131,7 +130,7 @@ def load_fact_days(spark: SparkSession, lake: Lake, raw: DataFrame, days, mode:
     started = _now()
     new = normalize_events(raw.where(F.col("ds").isin(days))).select(*FACT_TABLE_NAMES)
     if mode == "replace":
-        counts = replace_partitions(spark, new, lake.facts, FACT_PARTITIONS, days, FACT_SCHEMA)
+        counts = replace_partitions(spark, new, lake.facts, FACT_PARTITIONS, days)
     elif mode == "append":
         clustered(new, FACT_PARTITIONS).write.mode("append").partitionBy(*FACT_PARTITIONS).parquet(lake.facts)
         counts = {r["ds"]: r["n"] for r in new.groupBy("ds").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -186,11 +185,7 @@ def dedup_fact_days(spark: SparkSession, lake: Lake) -> list[dt.date]:
     ]
     if dup_days:
         fixed = facts.where(F.col("ds").isin(dup_days)).distinct()
-        # The rewrite reads the days it replaces, so the repaired rows are
-        # written to a table of their own first and the swap reads from there.
-        staged = f"{lake.root}/_staging/dedup-{uuid.uuid4().hex[:8]}"
-        fixed.write.parquet(staged)
-        replace_partitions(spark, spark.read.schema(FACT_SCHEMA).parquet(staged), lake.facts, FACT_PARTITIONS, dup_days, FACT_SCHEMA)
+        replace_partitions(spark, fixed, lake.facts, FACT_PARTITIONS, dup_days)
     return sorted(dup_days)
 
 

@@ -305,8 +305,8 @@ def ingest_answer_batch(spark: SparkSession, lake: Lake, batch: DataFrame, batch
     write_batch_part(scan.rejected_records, lake.quarantine("feed_records"), batch_id)
     write_batch_part(scan.rejected_bodies, lake.quarantine("feed_bodies"), batch_id)
     kept = read_table(spark, lake.raw, RAW_CHUNK_SCHEMA).where(F.col("ds").isin(days)).join(take.select("chunk_id"), "chunk_id", "left_anti")
-    rows = stored(scan.rows.select(*RAW_CHUNK_SCHEMA.names).unionByName(kept), "raw-days")
-    replace_partitions(spark, rows, lake.raw, loads.RAW_PARTITIONS, days, RAW_CHUNK_SCHEMA, loads.RAW_CODEC)
+    rows = scan.rows.select(*RAW_CHUNK_SCHEMA.names).unionByName(kept)
+    replace_partitions(spark, rows, lake.raw, loads.RAW_PARTITIONS, days, loads.RAW_CODEC)
     write_batch_part(take.select("chunk_id", "requested_at", "request_id"), ledger_root, batch_id)
 
 
