@@ -154,3 +154,8 @@ def test_a_repeated_header_name_counts_as_reordered(spark):
     rows = [(1, D1, 1, 1, "u", _at(1), 200, ",".join(names) + "\n")]
     r = feed_csv.feed_schema_drift(spark.createDataFrame(rows, FEED_RESPONSE_SCHEMA)).first()
     assert (r.missing, r.reordered, r.header_ok) == (["magNst"], True, False)
+
+
+def test_private_use_characters_and_lone_carriage_returns_are_kept():
+    text = 'a,b\r\n\uf8ff\ue000,"x\ry"\r\nz\rz,\uf8ff'
+    assert [r for _, r in feed_csv._split_records(text)] == [["a", "b"], ["\uf8ff\ue000", "x\ry"], ["z\rz", "\uf8ff"]]

@@ -27,8 +27,7 @@ from pyspark.sql import functions as F
 
 STRONG_MAG = 5.0
 DEPTH_MIN_MAG = 4.0
-# The daily jobs are scheduled at 06:00 Moscow time (03:00 UTC) on the day
-# after the run day; that moment stamps rows when no clock value is given.
+# The daily jobs are scheduled at 06:00 Moscow time (03:00 UTC) on the day after the run day.
 SCHEDULE_UTC = dt.time(3, 0)
 
 
@@ -49,12 +48,14 @@ def check_range(first, last) -> tuple[dt.date, dt.date]:
 
 
 def scheduled_stamp(last_run_day) -> dt.datetime:
-    """Default clock value of a run: its scheduled start on the following day."""
+    """A run's scheduled start, on the day after its run day: a clock value that is the same for every try."""
     return dt.datetime.combine(as_date(last_run_day) + dt.timedelta(days=1), SCHEDULE_UTC)
 
 
 def stamp_column(now) -> Column:
-    """A TIMESTAMP_NTZ literal for the audit stamp."""
+    """The audit stamp: ``now``, or the time of the write if it is None."""
+    if now is None:
+        return F.localtimestamp()
     if isinstance(now, str):
         now = dt.datetime.fromisoformat(now)
     return F.lit(now.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
@@ -96,8 +97,6 @@ def summary_rows(
     """
     a, b = check_range(first_run_day, last_run_day)
     one = dt.timedelta(days=1)
-    if now is None:
-        now = scheduled_stamp(b)
     days = calendar(spark, a - one, b - one, "calculation_date")
     counts = summary_counts(facts, a - one, b - one, strong_mag)
     return (
@@ -140,8 +139,6 @@ def summary_rows_on(
         return spark.createDataFrame([], "calculation_date date, total_events_24h bigint, "
                                      "strong_events_24h_ge_5_0 bigint, created_at timestamp_ntz")
     one = dt.timedelta(days=1)
-    if now is None:
-        now = scheduled_stamp(days[-1])
     dates = [d - one for d in days]
     cal = spark.createDataFrame([(d,) for d in dates], "calculation_date date")
     counts = (

@@ -31,6 +31,8 @@ from tremorlake.schemas import (
     SUMMARY_KEY,
     SUMMARY_SCHEMA,
 )
+from tremorlake.session import stored
+
 
 RAW_STORED_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("extra", T.StringType())])
 
@@ -142,9 +144,11 @@ def ensure_tables(spark: SparkSession, lake: Lake) -> None:
         if not lake.register:
             continue
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{getattr(lake, ns_attr)}`.`{name}` ({_ddl(schema)}) "
+            f"CREATE TABLE IF NOT EXISTS {table_name(lake, name)} ({_ddl(schema)}) "
             f"USING parquet PARTITIONED BY ({', '.join(parts)}) LOCATION '{path}'"
         )
+        # A table made over rows that were there learns of their partitions.
+        spark.sql(f"MSCK REPAIR TABLE {table_name(lake, name)}")
 
 
 def _partition_text(v) -> str:
@@ -237,6 +241,28 @@ def upsert_by_date_key(
     )
 
 
+def table_name(lake: Lake, name: str) -> str:
+    """A table's quoted name in the session catalog."""
+    return f"`{getattr(lake, TABLES[name][3])}`.`{name}`"
+
+
+def insert_new_keys(spark: SparkSession, rows: DataFrame, table: str, key: str, not_null: Sequence[str] = ()) -> None:
+    """Insert rows into a catalog table, naming only their own columns; the table's defaults fill the others.
+
+    NULL or repeated keys, NULLs in ``not_null`` columns and keys that the table already
+    has refuse the insert and leave the table unchanged.
+    """
+    rows = stored(rows, "insert")
+    check_keys(rows, key, not_null)
+    known = rows.join(spark.table(table).select(key), key, "left_semi").limit(5).collect()
+    if known:
+        raise ConstraintViolation(f"refusing insert: {table} already has {known}")
+    rows.createOrReplaceTempView("_new_rows")
+    names = ", ".join(f"`{c}`" for c in rows.columns)
+    spark.sql(f"INSERT INTO {table} ({names}) SELECT {names} FROM _new_rows")
+    spark.catalog.dropTempView("_new_rows")
+
+
 def seed_table(rows: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Write a snapshot of an existing table as the starting state of a lake table."""
     clustered(rows, partition_cols).write.mode("errorifexists").partitionBy(*partition_cols).parquet(path)

@@ -30,7 +30,7 @@ from tremorlake.operators.tables import (
 )
 from tremorlake.plans.duckdb_sql import parsed_time as _pt
 from tremorlake.plans.duckdb_sql import utc_date as _ud
-from tremorlake.schemas import FACT_NAMES, FACT_SCHEMA, FACT_TABLE_NAMES, RAW_NAMES
+from tremorlake.schemas import FACT_NAMES, FACT_SCHEMA, FACT_TABLE_NAMES, RAW_NAMES, RAW_SCHEMA
 from tremorlake.session import new_run_root, use_utc
 from tremorlake.sources import feed_csv, snapshots
 
@@ -251,22 +251,25 @@ def _raw_lake(spark, tables_dir, job) -> Lake:
     return lake
 
 
-def ingest_raw_day(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
-    """Raw layer after landing load day ``ds`` (default: the last answered day)."""
+def ingest_raw_day(spark: SparkSession, tables_dir: str, ds=None, lake: Lake | None = None) -> DataFrame:
+    """Raw layer after landing load day ``ds`` (default: the last answered day).
+
+    Only that day is written in ``lake``; without one, a new lake starts from the snapshot of the raw layer.
+    """
     responses = _responses(spark, tables_dir)
     if ds is None:
         ds = answered_days(responses)[-1]
-    lake = _raw_lake(spark, tables_dir, "ingest_raw_day")
+    lake = lake or _raw_lake(spark, tables_dir, "ingest_raw_day")
     land_raw_days(spark, lake, responses, [ds])
     return read_raw(spark, lake)
 
 
-def raw_replace_days(spark: SparkSession, tables_dir: str, days=None) -> DataFrame:
-    """Raw layer after re-landing every day in ``days`` (default: all answered days)."""
+def raw_replace_days(spark: SparkSession, tables_dir: str, days=None, lake: Lake | None = None) -> DataFrame:
+    """Raw layer after re-landing every day in ``days`` (default: all answered days); ``lake`` as in ``ingest_raw_day``."""
     responses = _responses(spark, tables_dir)
     if days is None:
         days = answered_days(responses)
-    lake = _raw_lake(spark, tables_dir, "raw_replace_days")
+    lake = lake or _raw_lake(spark, tables_dir, "raw_replace_days")
     land_raw_days(spark, lake, responses, days)
     return read_raw(spark, lake)
 
@@ -281,22 +284,26 @@ def _last_raw_day(raw: DataFrame):
     return raw.agg(F.max("ds")).first()[0]
 
 
-def load_facts_day(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
-    """Fact table after loading raw day ``ds`` (default: the raw layer's last day) in replace mode."""
+def _load_day(spark: SparkSession, tables_dir: str, ds, mode: str, lake: Lake | None) -> DataFrame:
     raw = snapshots.raw_feed(spark, tables_dir)
-    ds = ds or _last_raw_day(raw)
-    lake = _fact_lake(spark, tables_dir, "load_facts_day")
-    load_fact_days(spark, lake, raw, [ds], "replace")
+    day = as_dates([ds or _last_raw_day(raw)])
+    snapshots.require_in_every_file(raw.where(F.col("ds").isin(day)), RAW_SCHEMA)
+    lake = lake or _fact_lake(spark, tables_dir, f"load_facts_{mode}")
+    load_fact_days(spark, lake, raw, day, mode)
     return read_facts(spark, lake)
 
 
-def load_facts_append(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
-    """Fact table after appending raw day ``ds`` (default: the raw layer's last day)."""
-    raw = snapshots.raw_feed(spark, tables_dir)
-    ds = ds or _last_raw_day(raw)
-    lake = _fact_lake(spark, tables_dir, "load_facts_append")
-    load_fact_days(spark, lake, raw, [ds], "append")
-    return read_facts(spark, lake)
+def load_facts_day(spark: SparkSession, tables_dir: str, ds=None, lake: Lake | None = None) -> DataFrame:
+    """Fact table after loading raw day ``ds`` (default: the raw layer's last day) in replace mode.
+
+    Only that day is written in ``lake``; without one, a new lake starts from the snapshot of the facts.
+    """
+    return _load_day(spark, tables_dir, ds, "replace", lake)
+
+
+def load_facts_append(spark: SparkSession, tables_dir: str, ds=None, lake: Lake | None = None) -> DataFrame:
+    """Fact table after appending raw day ``ds`` (default: the raw layer's last day); ``lake`` as in ``load_facts_day``."""
+    return _load_day(spark, tables_dir, ds, "append", lake)
 
 
 def fact_jdbc_export(spark: SparkSession, tables_dir: str, ds=None, url: str | None = None) -> DataFrame:
@@ -346,8 +353,9 @@ def ensure_tables_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def fact_dedup_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lake = _fact_lake(spark, tables_dir, "fact_dedup_repair")
+def fact_dedup_repair(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Fact table after exact copies of rows were dropped within each load day; ``lake`` as in ``load_facts_day``."""
+    lake = lake or _fact_lake(spark, tables_dir, "fact_dedup_repair")
     dedup_fact_days(spark, lake)
     return read_facts(spark, lake)
 

@@ -81,7 +81,7 @@ def daily_summary(spark: SparkSession, tables_dir: str, ds=None, now=None) -> Da
     if ds is None:
         ds = load_day_bounds(facts)[1]
     lake = seeded_lake(spark, tables_dir, "daily_summary", ("summary",))
-    return run_daily_summary(spark, facts, lake, ds, now)
+    return run_daily_summary(spark, facts, lake, ds, now or M.scheduled_stamp(ds))
 
 
 def daily_avg_depth(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
@@ -100,7 +100,7 @@ def backfill_daily_summary(spark: SparkSession, tables_dir: str, first=None, las
         a, b = load_day_bounds(facts)
         first, last = first or a, last or b
     lake = seeded_lake(spark, tables_dir, "backfill_daily_summary", ("summary",))
-    return run_backfill_summary(spark, facts, lake, first, last, now)
+    return run_backfill_summary(spark, facts, lake, first, last, now or M.scheduled_stamp(last))
 
 
 def backfill_daily_avg_depth(spark: SparkSession, tables_dir: str, first=None, last=None) -> DataFrame:

@@ -81,4 +81,4 @@ def layered_refresh(spark: SparkSession, tables_dir: str, first=None, last=None,
         r = responses.agg(F.min("ds").alias("a"), F.max("ds").alias("b")).first()
         first, last = first or r["a"], last or r["b"]
     lake = seeded_lake(spark, tables_dir, "layered_refresh")
-    return run_layered_refresh(spark, lake, responses, first, last, now)
+    return run_layered_refresh(spark, lake, responses, first, last, now or M.scheduled_stamp(last))

@@ -122,3 +122,22 @@ FEED_RESPONSE_SCHEMA = T.StructType(
         T.StructField("body", T.StringType()),
     ]
 )
+
+# An archive of events as each network located them; ``magnitudes`` holds all that a network gave.
+NETWORK_REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("report_id", T.LongType()),
+        T.StructField("net", T.StringType()),
+        T.StructField("origin_time", T.TimestampType()),
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+        T.StructField("depth", T.DoubleType()),
+        T.StructField("horizontal_error", T.DoubleType()),
+        T.StructField("mag", T.DoubleType()),
+        T.StructField("mag_type", T.StringType()),
+        T.StructField(
+            "magnitudes",
+            T.ArrayType(T.StructType([T.StructField("mag_type", T.StringType()), T.StructField("mag", T.DoubleType())])),
+        ),
+    ]
+)

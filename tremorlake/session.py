@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import SparkSession
@@ -58,6 +60,10 @@ def checkpointed(df):
         kept.unpersist()
 
 
+#: Tables that ``stored`` made in this process and that nobody has discarded.
+_made: set[str] = set()
+
+
 def stored(df, job: str):
     """``df`` written once as a Parquet table in the shared folder, and read back.
 
@@ -72,4 +78,27 @@ def stored(df, job: str):
         df.write.parquet(path)
     finally:
         spark.conf.set(CLEAN_SHUFFLES, before)
+    _made.add(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def working_tables() -> set[str]:
+    """The tables that ``stored`` has made so far and that are still there."""
+    return set(_made)
+
+
+def discard(spark: SparkSession, tables: Iterable[str]) -> None:
+    """Delete tables of ``stored`` that nothing reads any more; anything else is left alone."""
+    for path in set(tables) & _made:
+        at = spark._jvm.org.apache.hadoop.fs.Path(path)
+        at.getFileSystem(spark._jsc.hadoopConfiguration()).delete(at, True)
+        _made.discard(path)
+
+
+@contextmanager
+def only_results_stay(spark: SparkSession, results: list) -> Iterator[None]:
+    """Discard what is stored inside the block, but for the tables that the DataFrames put into ``results`` read."""
+    before = working_tables()
+    yield
+    read = {file for df in results for file in df.inputFiles()}
+    discard(spark, (t for t in working_tables() - before if not any(f"{t.split('://')[-1].lstrip('/')}/" in file for file in read)))

@@ -26,8 +26,7 @@ from pyspark.sql import types as T
 from tremorlake.schemas import FEED_NAMES, FEED_NUMERIC, RAW_NAMES, RAW_SCHEMA
 
 _FEED_SET = frozenset(FEED_NAMES)
-# A lone CR ends lines for the csv module; a private-use character stands in for it there.
-_LONE_CR, _CR_MARK = re.compile(r"\r(?!\n)"), "\uf8ff"
+_LONE_CR = re.compile(r"\r(?!\n)")
 _BOM = "﻿"
 
 # One output row per header and per data record of each answer.
@@ -61,7 +60,10 @@ def _split_records(text: str) -> list[tuple[int, list[str]]]:
     record, and reading goes on with the second.
     """
     csv.field_size_limit(sys.maxsize)
-    text = _LONE_CR.sub(_CR_MARK, text.removeprefix(_BOM))
+    text = text.removeprefix(_BOM)
+    # A lone CR ends lines for the csv module; there, a character that the text doesn't have stands in for it.
+    mark = next(c for c in map(chr, range(0xE000, sys.maxunicode)) if c not in text) if _LONE_CR.search(text) else ""
+    text = _LONE_CR.sub(mark, text)
     lines = text.split("\n")
     if lines[-1] == "":
         lines.pop()
@@ -73,7 +75,7 @@ def _split_records(text: str) -> list[tuple[int, list[str]]]:
         used = reader.line_num
         if used > 1 and out and len(rec) != len(out[0][1]):
             rec, used = lines[at].removesuffix("\r").split(","), 1
-        out.append((at + 1, [f.replace(_CR_MARK, "\r") for f in rec] or [""]))
+        out.append((at + 1, [f.replace(mark, "\r") if mark else f for f in rec] or [""]))
         at += used
     if out and out[-1][1] == [""]:
         out.pop()

@@ -18,11 +18,16 @@ import datetime as dt
 import time
 import urllib.error
 import urllib.request
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from tremorlake.schemas import FEED_RESPONSE_SCHEMA
+from tremorlake.schemas import FEED_RESPONSE_SCHEMA, RAW_NAMES
+from tremorlake.session import stored
 from tremorlake.sources import feed_csv
 
 SOURCE_NAME = "tremorlake_feed"
@@ -105,3 +110,78 @@ def fetch_window(spark: SparkSession, url_template: str, first, last, **options)
     """Typed feed rows and quarantines of the days fetched live."""
     answers = fetch_answers(spark, url_template, first, last, **options)
     return feed_csv.feed_window_scan(answers, first, last)
+
+
+# Several addresses a day
+
+TRY_SCHEMA = "ds date, chunk_id long, url string, try_number int, status int, body string"
+_TRY = pa.schema([
+    ("ds", pa.date32()), ("chunk_id", pa.int64()), ("url", pa.string()), ("try_number", pa.int32()), ("status", pa.int32()), ("body", pa.string()),
+])
+
+
+def day_addresses(spark: SparkSession, pattern: str, first, last) -> DataFrame:
+    """(``ds``, ``chunk_id``, ``url``): one address per window day, ``{start}`` that day and ``{end}`` the next."""
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(str(first)).cast("date"), F.lit(str(last)).cast("date"))).alias("ds"))
+    url = F.replace(F.lit(pattern), F.lit("{start}"), F.col("ds").cast("string"))
+    url = F.replace(url, F.lit("{end}"), F.date_add("ds", 1).cast("string"))
+    return days.select("ds", F.datediff("ds", F.lit("1970-01-01").cast("date")).cast("long").alias("chunk_id"), url.alias("url"))
+
+
+def ask_url(address: dict, try_number: int) -> tuple[int, str | None]:
+    """Status and body of an address' answer."""
+    return _fetch(address["url"], TIMEOUT_S)
+
+
+def fetch_addresses(
+    addresses: DataFrame, ask: Callable[[dict, int], tuple[int, str | None]] = ask_url, tries: int = 4, backoff: float = BACKOFF_S
+) -> DataFrame:
+    """Every try for every address: ``ds``, ``chunk_id``, ``url``, ``try_number`` from 1, ``status``, ``body``.
+
+    ``addresses`` have a ``ds``, a ``chunk_id`` of their own and a ``url``; ``ask`` gets
+    the whole row and the number of the try. An address is asked until it answers with
+    status 200, ``tries`` times at most, with a longer pause each time. Whatever goes wrong
+    with one is a failed try (status 599) and stops no other. Each day is a partition.
+    """
+    days = addresses.agg(F.min("ds").alias("a"), F.max("ds").alias("b")).first()
+    n = 1 if days["a"] is None else (days["b"] - days["a"]).days + 1
+    by_day = addresses.repartitionById(n, F.datediff("ds", F.lit(days["a"])).cast("int") if days["a"] else F.lit(0))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for address in b.to_pylist():
+                for k in range(1, tries + 1):
+                    try:
+                        status, body = ask(address, k)
+                    except Exception as e:  # an answer that breaks its protocol must not stop the other addresses
+                        status, body = 599, str(e)
+                    row = {c: address[c] for c in ("ds", "chunk_id", "url")} | {"try_number": k, "status": status, "body": body}
+                    yield pa.RecordBatch.from_pylist([row], _TRY)
+                    if status == 200:
+                        break
+                    if k < tries:
+                        time.sleep(backoff * k)
+
+    return by_day.mapInArrow(run, TRY_SCHEMA)
+
+
+@dataclass
+class Fetched:
+    """What came of fetching some addresses."""
+
+    rows: DataFrame  # ds, chunk_id, try_number, the 22 feed columns
+    failed_tries: DataFrame  # ds, chunk_id, url, try_number, status
+    unanswered: DataFrame  # ds, chunk_id, url of addresses that never answered
+    rejected_records: DataFrame
+    rejected_bodies: DataFrame
+
+
+def fetch_feed(addresses: DataFrame, **how) -> Fetched:
+    """Fetch ``addresses`` once (``how``: see ``fetch_addresses``) and read their answers into typed feed rows."""
+    found = stored(fetch_addresses(addresses, **how), "feed-tries")
+    good = found.where("status = 200")
+    answers = good.select("chunk_id", F.col("chunk_id").alias("request_id"), "ds", "body")
+    scan = feed_csv.scan_tokens(stored(feed_csv.tokenize_answers(answers), "feed-tokens"))
+    rows = scan.rows.join(good.select("chunk_id", "try_number"), "chunk_id").select("ds", "chunk_id", "try_number", *RAW_NAMES[1:])
+    never = found.select("ds", "chunk_id", "url").distinct().join(good.select("chunk_id"), "chunk_id", "left_anti")
+    return Fetched(rows, found.where("status <> 200 OR status IS NULL").drop("body"), never, scan.rejected_records, scan.rejected_bodies)

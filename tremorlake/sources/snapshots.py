@@ -9,6 +9,7 @@ fails loudly instead of drifting.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tremorlake.schemas import (
@@ -16,6 +17,7 @@ from tremorlake.schemas import (
     FACT_SCHEMA,
     FEED_RESPONSE_SCHEMA,
     LEDGER_SCHEMA,
+    NETWORK_REPORT_SCHEMA,
     RAW_SCHEMA,
     SUMMARY_SCHEMA,
 )
@@ -25,6 +27,7 @@ SNAPSHOT_SCHEMAS: dict[str, T.StructType] = {
     "quake_feed": RAW_SCHEMA,
     "quake_facts": FACT_SCHEMA,
     "feed_responses": FEED_RESPONSE_SCHEMA,
+    "network_reports": NETWORK_REPORT_SCHEMA,
     "load_runs": LEDGER_SCHEMA,
     "summary_mart": SUMMARY_SCHEMA,
     "depth_mart": DEPTH_SCHEMA,
@@ -50,6 +53,18 @@ def read_snapshot(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return df.select(*schema.names) if schema is not None else df
 
 
+def require_in_every_file(rows: DataFrame, schema: T.StructType) -> None:
+    """Fail if a file that ``rows`` come from lacks a column; read together with others it would give NULLs.
+
+    For the rows of a few days this looks at the footers of those days' files only.
+    """
+    for file in rows.select(F.input_file_name().alias("f")).distinct().collect():
+        found = rows.sparkSession.read.parquet(file["f"]).columns
+        lacking = [c for c in schema.names if c not in found and f"/{c}=" not in file["f"]]
+        if lacking:
+            raise ValueError(f"{file['f']} lacks column(s): {', '.join(lacking)}")
+
+
 def raw_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_snapshot(spark, tables_dir, "quake_feed")
 

@@ -144,7 +144,8 @@ def streaming_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event date: counts of rows loaded at most three days after it, and rows dropped as late.
 
     A date is emitted to the ``emitted`` sink once, in the first batch after
-    which a load day beyond date + 3 has been read.
+    which a load day beyond date + 3 has been read. Rows dropped as late may still
+    come after that, so only the final counts are emitted.
     """
     use_utc(spark)
     root = new_run_root(spark, "streaming_daily_summary")
@@ -168,7 +169,7 @@ def streaming_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         before = read_parts(spark, emitted_root, T.StructType([T.StructField("date", T.DateType())]), batch_id)
         final = _day_totals(upto).where((F.col("n_counted") > 0) & (F.date_add("date", LATE_DAYS) < F.lit(seen)))
         fresh = final.join(before, "date", "left_anti")
-        write_batch_part(fresh.select("date", "total_events_24h", "strong_events_24h_ge_5_0", "late_dropped"), emitted_root, batch_id)
+        write_batch_part(fresh.select("date", "total_events_24h", "strong_events_24h_ge_5_0"), emitted_root, batch_id)
 
     _run_waves(spark, snapshots.facts(spark, tables_dir), "ds", root, FACT_SCHEMA, handle, None)
     return _day_totals(read_parts(spark, parts_root, _DAY_PART)).where(F.col("n_counted") > 0).select(
@@ -181,34 +182,46 @@ def streaming_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 _NET_PART = T.StructType(
     [T.StructField("net", T.StringType()), T.StructField("n_rows", T.LongType()), T.StructField("last_ds", T.DateType())]
 )
-_PAIR = T.StructType([T.StructField("net", T.StringType()), T.StructField("id", T.StringType())])
+_NEW_IDS = T.StructType([T.StructField("net", T.StringType()), T.StructField("n_ids", T.LongType())])
 
 
-def streaming_network_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per network: rows, distinct ids and latest load day over the streamed raw feed."""
-    use_utc(spark)
-    root = new_run_root(spark, "streaming_network_counts")
-    parts_root, pairs_root = f"{root}/parts", f"{root}/new_pairs"
+def count_by_network(spark: SparkSession, landing: str, root: str) -> DataFrame:
+    """Per network: rows, distinct ids and latest load day of all that has landed, continued from the last call.
 
-    def handle(batch, batch_id):
+    Which ids a network has had is kept in the stream's own keyed state, so a batch
+    looks up its ids there and reads nothing of earlier ones. A batch that is replayed
+    after a crash meets the state as it was before it and gives the same numbers.
+    """
+    raw = _stream(spark, landing, RAW_SCHEMA)
+
+    def rows(batch, batch_id):
         part = batch.groupBy("net").agg(F.count(F.lit(1)).alias("n_rows"), F.max("ds").alias("last_ds"))
-        write_batch_part(part, parts_root, batch_id)
-        pairs = batch.where(F.col("id").isNotNull()).select("net", "id").distinct()
-        seen = read_parts(spark, pairs_root, _PAIR, batch_id)
-        on = pairs["net"].eqNullSafe(seen["net"]) & (pairs["id"] == seen["id"])
-        write_batch_part(pairs.join(seen, on, "left_anti"), pairs_root, batch_id)
+        write_batch_part(part, f"{root}/rows", batch_id)
 
-    _run_waves(spark, snapshots.raw_feed(spark, tables_dir), "ds", root, RAW_SCHEMA, handle, None)
-    counts = read_parts(spark, parts_root, _NET_PART).groupBy("net").agg(
-        F.sum("n_rows").alias("n_rows"), F.max("last_ds").alias("last_ds")
-    )
-    ids = read_parts(spark, pairs_root, _PAIR).groupBy("net").agg(F.count(F.lit(1)).alias("n_ids"))
-    on = counts["net"].eqNullSafe(ids["net"])
-    return counts.join(ids, on, "left").select(
+    def new_ids(batch, batch_id):
+        write_batch_part(batch.groupBy("net").agg(F.count(F.lit(1)).alias("n_ids")), f"{root}/ids", batch_id)
+
+    run_stream(raw.select("net", "ds"), f"{root}/checkpoint-rows", rows, "network_rows")
+    first_seen = raw.where(F.col("id").isNotNull()).select("net", "id").dropDuplicates(["net", "id"])
+    run_stream(first_seen, f"{root}/checkpoint-ids", new_ids, "network_ids")
+    counts = read_parts(spark, f"{root}/rows", _NET_PART).groupBy("net").agg(F.sum("n_rows").alias("n_rows"), F.max("last_ds").alias("last_ds"))
+    ids = read_parts(spark, f"{root}/ids", _NEW_IDS).groupBy("net").agg(F.sum("n_ids").alias("n_ids"))
+    return counts.join(ids, counts["net"].eqNullSafe(ids["net"]), "left").select(
         counts["net"], "n_rows", F.coalesce("n_ids", F.lit(0)).cast("bigint").alias("n_ids"), "last_ds"
     )
 
 
+def streaming_network_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per network: rows, distinct ids and latest load day over the streamed raw feed."""
+    use_utc(spark)
+    root = new_run_root(spark, "streaming_network_counts")
+    counts = spark.createDataFrame([], "net string, n_rows long, n_ids long, last_ds date")
+    for land in land_in_waves(snapshots.raw_feed(spark, tables_dir), f"{root}/landing", "ds", WAVES):
+        land()
+        counts = count_by_network(spark, f"{root}/landing", root)
+    return counts
+
+
 # Strong-event alerts, one per event
 
 _STRONG_PART = T.StructType(
@@ -249,31 +262,53 @@ def streaming_strong_event_alerts(spark: SparkSession, tables_dir: str) -> DataF
 
 # Current events, merged batch by batch
 
+#: After so many batches the table is written whole, so that readers merge no more than these.
+COMPACT_EVERY = 16
+
+
+def merge_events(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
+    """Upsert a raw batch into the current-events table at ``root``, keyed by id.
+
+    Only the batch's own events are written; readers merge them. Rows without an id are
+    set aside in ``unkeyed``. A replayed batch writes the same parts again.
+    """
+    write_batch_part(R.current_partials(batch), f"{root}/changes", batch_id)
+    write_batch_part(R.null_id_rows(batch), f"{root}/unkeyed", batch_id)
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        write_batch_part(_merged(spark, root, batch_id), f"{root}/whole", batch_id)
+
+
+def _merged(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
+    """One row per id: the last whole table before ``batch_id`` and what came after it."""
+    changes = spark.read.parquet(f"{root}/changes")
+    if path_exists(spark, f"{root}/whole"):
+        whole = spark.read.parquet(f"{root}/whole")
+        if batch_id is not None:
+            whole = whole.where(F.col("batch_id") < batch_id)
+        last = whole.agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            changes = whole.where(F.col("batch_id") == last).unionByName(changes.where(F.col("batch_id") > last))
+    return R.merge_current_partials(changes)
+
+
+def current_events_table(spark: SparkSession, root: str) -> DataFrame:
+    """The current-events table that ``merge_events`` keeps at ``root``."""
+    return R.expand_current(_merged(spark, root))
+
 
 def streaming_current_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current-events table after merging every streamed raw batch into it by id."""
     use_utc(spark)
     root = new_run_root(spark, "streaming_current_events")
-    table_root = f"{root}/current"
-    state_schema = [None]
+    _run_waves(spark, snapshots.raw_feed(spark, tables_dir), "ds", root, RAW_SCHEMA, lambda batch, i: merge_events(spark, root, batch, i), None)
+    return current_events_table(spark, root)
 
-    def handle(batch, batch_id):
-        part = R.current_partials(batch)
-        if state_schema[0] is None:
-            state_schema[0] = part.schema
-        prev = None
-        if path_exists(spark, table_root):
-            old = spark.read.parquet(table_root).where(F.col("batch_id") < batch_id)
-            last = old.agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                prev = old.where(F.col("batch_id") == last).drop("batch_id")
-        merged = part if prev is None else R.merge_current_partials(prev.unionByName(part))
-        write_batch_part(merged, table_root, batch_id)
 
-    _run_waves(spark, snapshots.raw_feed(spark, tables_dir), "ds", root, RAW_SCHEMA, handle, None)
-    cur = spark.read.parquet(table_root)
-    last = cur.agg(F.max("batch_id")).first()[0]
-    return R.expand_current(cur.where(F.col("batch_id") == last).drop("batch_id"))
+def current_events_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current-events table after one merge of all raw days into it by id."""
+    root = new_run_root(spark, "current_events_merge")
+    merge_events(spark, root, snapshots.raw_feed(spark, tables_dir), 0)
+    return current_events_table(spark, root)
 
 
 # Raw ingest of feed answers as they arrive
