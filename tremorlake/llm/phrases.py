@@ -32,7 +32,7 @@ SHARDS = 8
 #: The largest bit set, in bits, and how many bits each of its phrases should have to itself.
 MOST_BITS, BITS_EACH = 1 << 27, 24
 #: Words that a task works on at once, and phrases whose numbers it keeps before it hands them on.
-WORDS_AT_ONCE, PHRASES_HELD = 1 << 20, 1 << 19
+WORDS_AT_ONCE, PHRASES_HELD = 1 << 20, 1 << 18
 #: Ends a piece of text. No UTF-8 text has this byte.
 _END = b"\xff"
 _PIECES = bytes.maketrans(b".,;:!?\n\x0b\f\r", b"\n" * 10)
