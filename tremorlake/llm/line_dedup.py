@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.llm.columns import has_word, let, windows, words
-from tremorlake.session import stored
+from tremorlake.session import discard, only_results_stay, stored, tables_read
 
 TOKEN_WORDS = 5
 #: Tables of hashes up to so many rows (16 MB) are sent to every executor; larger ones are joined by a shuffle.
@@ -58,24 +58,30 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def kept_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(``id``, ``pos``) of the lines that repeat no earlier line, in the order of ids and positions."""
+    """(``id``, ``kept``): the places of each document's lines that repeat no earlier line, in the order of ids and places."""
     lines = _lines(docs, id_col, text_col)
     tokens = line_tokens(F.col("line"))
     first = F.min(F.struct("id", "pos")).alias("at")
-    distinct = stored(
-        lines.withColumn("prefix", let(tokens, lambda t: F.slice(t, 1, prefix_size(F.size(t), threshold))))
-        .groupBy("key").agg(first, F.any_value("prefix").alias("prefix")),
-        "line-dedup-distinct",
-    )
-    in_prefix = distinct.select("key", "at", F.explode("prefix").alias("token"))
-    shared = stored(in_prefix.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("token"), "line-dedup-shared")
-    suspects = stored(in_prefix.join(_small(shared), "token", "left_semi").select("key", "at").distinct(), "line-dedup-suspects")
-    sets = stored(
-        lines.join(_small(suspects), "key").where(F.struct("id", "pos").eqNullSafe(F.col("at"))).select("key", "at", tokens.alias("tokens")),
-        "line-dedup-sets",
-    )
-    repeats = stored(_later_matches(sets, threshold), "line-dedup-repeats")
-    return distinct.join(repeats, "key", "left_anti").select("at.id", "at.pos")
+    result: list[DataFrame] = []
+    with only_results_stay(docs.sparkSession, result):
+        distinct = stored(
+            lines.withColumn("prefix", let(tokens, lambda t: F.slice(t, 1, prefix_size(F.size(t), threshold))))
+            .groupBy("key").agg(first, F.any_value("prefix").alias("prefix")),
+            "line-dedup-distinct",
+        )
+        in_prefix = distinct.select("key", "at", F.explode("prefix").alias("token"))
+        shared = stored(in_prefix.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("token"), "line-dedup-shared")
+        suspects = stored(in_prefix.join(_small(shared), "token", "left_semi").select("key", "at").distinct(), "line-dedup-suspects")
+        places = stored(distinct.select("key", "at"), "line-dedup-places")
+        discard(docs.sparkSession, tables_read(distinct, shared))
+        sets = stored(
+            lines.join(_small(suspects), "key").where(F.struct("id", "pos").eqNullSafe(F.col("at"))).select("key", "at", tokens.alias("tokens")),
+            "line-dedup-sets",
+        )
+        repeats = _later_matches(sets, threshold)
+        kept = places.join(repeats, "key", "left_anti").groupBy(F.col("at.id").alias("id")).agg(F.collect_set("at.pos").alias("kept"))
+        result.append(stored(kept, "line-dedup-kept"))
+    return result[0]
 
 
 def _later_matches(sets: DataFrame, threshold: float) -> DataFrame:
@@ -97,6 +103,7 @@ def _later_matches(sets: DataFrame, threshold: float) -> DataFrame:
         ).select("key", "at", "size", "common", *SKETCH, (F.col("alone") + F.col("i")).alias("i"), F.col("t.token").alias("token")),
         "line-dedup-prefixes",
     )
+    discard(sets.sparkSession, tables_read(rarity))
     # Most copies in a crowd match the first line that has one of their tokens; only the others meet the whole crowd.
     first = prefix.groupBy("token").agg(F.min(F.struct("at", *[c for c in prefix.columns if c not in ("at", "token")])).alias("f")).select("token", "f.*")
     early = stored(_matching(first, prefix, sets, threshold), "line-dedup-early")
@@ -146,9 +153,11 @@ def drop_repeated_lines(
     Documents are in the order of their ids, NULL first. Adds ``n_lines`` and
     ``n_removed``, the numbers of lines with a word before, and taken out. Lines without
     a word stay. A document may be left empty but is never dropped. A NULL text stays
-    NULL. Rows that share an id count as one document and keep the same positions.
+    NULL. Columns of ``docs`` named like the added ones are replaced. Rows that share an id count as one document and keep the same positions.
     """
-    kept = kept_lines(docs, threshold, id_col, text_col).groupBy(F.col("id").alias("_id")).agg(F.collect_set("pos").alias("_kept"))
+    docs = docs.drop("n_lines", "n_removed")
+    # Texts move to their lines' places by a shuffle at every size; the places of all documents have no bound.
+    kept = kept_lines(docs, threshold, id_col, text_col).toDF("_id", "_kept").hint("merge")
     lines = F.split(text_col, "\n")
     blank = F.filter(F.transform(lines, lambda x, i: F.when(~has_word(x), i)), lambda i: i.isNotNull())
     stay = F.array_sort(F.concat(F.coalesce("_kept", F.array().cast("array<int>")), blank))

@@ -92,8 +92,9 @@ def judge(docs: DataFrame, host_col: str = "source", text_col: str = "text", cle
     A text fails the base rules with under 50 words, or if over half of its words lie in
     repeated runs of three. Otherwise it is kept unless furniture made up most of it. With ``clean``,
     furniture lines are taken out of the texts. NULL texts count as empty; NULL hosts are one host. Every
-    input row gives one row.
+    input row gives one row, and no rows give none. Columns of ``docs`` named like the added ones are replaced.
     """
+    docs = docs.drop("n_words", "n_repeat_words", "word_chars", "n_symbols", "n_dup_lines", "base_failed", "kept")
     spots = stored(furniture(docs, host_col, text_col).toDF("_host", "_text", "_spots"), "line-rules-furniture")
     text = F.col(text_col)
     # Counted before the join, so that texts are moved only if they are to be cleaned.

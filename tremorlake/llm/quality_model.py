@@ -123,12 +123,20 @@ def learn(examples: list[tuple[np.ndarray, np.ndarray, np.ndarray]], labels: np.
     return m
 
 
+def untaught() -> FactorisationMachine:
+    """The machine before it has learned anything."""
+    n = len(structure(b"", []))
+    size = WORD_INPUTS + BINS * n
+    return FactorisationMachine(np.zeros((n, BINS - 1)), 0.0, np.zeros(size), np.zeros((size, FACTORS)))
+
+
 def fit(docs: DataFrame, labels: DataFrame, label_col: str, learnable: Column, id_col: str = "doc_id", text_col: str = "text",
         max_examples: int = MAX_EXAMPLES) -> FactorisationMachine:
     """Learn from the labelled documents that ``learnable`` admits, at most ``max_examples`` of them.
 
     Which ones is decided by a hash of the id, so it is the same every time. Texts are
-    turned into inputs by the executors; only these come to the driver.
+    turned into inputs by the executors; only these come to the driver. Without any, every
+    text is later scored 0.5.
     """
     some = (
         labels.where(learnable & F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
@@ -145,7 +153,7 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str, learnable: Column, i
     kind = rows.schema["id"].dataType.simpleString()
     table = rows.mapInArrow(run, f"id {kind}, label int, at array<int>, x array<double>, stats array<double>").toArrow().sort_by("id")
     if not table.num_rows:
-        raise ValueError("no labelled documents to learn from")
+        return untaught()
     examples = [(np.array(a), np.array(x), np.array(s)) for a, x, s in zip(*(table[c].to_pylist() for c in ("at", "x", "stats")))]
     return learn(examples, table["label"].to_numpy().astype(float))
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.operators.graph import connected_components
-from tremorlake.session import stored
+from tremorlake.session import only_results_stay, stored
 
 BITS = 64
 HASH_SEED = 42
@@ -159,13 +159,11 @@ def simhash_groups(
     as they come. Other columns are not read.
     """
     fps = stored(fingerprints(docs, shingle_words, id_col, text_col), "simhash-fingerprints")
-    distinct = stored(fps.groupBy("fp").agg(F.min("id").alias("id")), "simhash-distinct")
-    links = stored(near_fingerprints(distinct, max_bits), "simhash-links")
-    found = connected_components(links)
-    named = stored(
-        distinct.join(found, distinct["id"] == found["vertex"], "left").select(
-            "fp", F.coalesce("component", "id").alias("component_id")
-        ),
-        "simhash-components",
-    )
-    return fps.join(named, "fp").select(F.col("id").alias(id_col), "fp", "component_id")
+    result: list[DataFrame] = []
+    with only_results_stay(docs.sparkSession, result):
+        distinct = stored(fps.groupBy("fp").agg(F.min("id").alias("id")), "simhash-distinct")
+        links = stored(near_fingerprints(distinct, max_bits), "simhash-links")
+        found = connected_components(links)
+        named = distinct.join(found, distinct["id"] == found["vertex"], "left").select("fp", F.coalesce("component", "id").alias("component_id"))
+        result.append(stored(named, "simhash-components"))
+    return fps.join(result[0], "fp").select(F.col("id").alias(id_col), "fp", "component_id")
