@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tremorlake.session import stored
+from tremorlake.session import discard, only_results_stay, stored, tables_read
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,11 +20,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shows in a count and a checksum taken while its result is written.
     Returns (``vertex``, ``component``) for vertices with an edge to another one.
     """
+    spark = edges.sparkSession
     e, before = _edge_table(edges.select(F.col("src").alias("u"), F.col("dst").alias("v")))
     while before["n"]:
-        large = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        e, _ = _edge_table(_to_lowest(large, larger_only=True))
-        e, after = _edge_table(_to_lowest(e, larger_only=False))
+        last, kept = tables_read(e), []
+        with only_results_stay(spark, kept):
+            large = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+            e, _ = _edge_table(_to_lowest(large, larger_only=True))
+            e, after = _edge_table(_to_lowest(e, larger_only=False))
+            kept.append(e)
+        discard(spark, last)
         if after == before:
             break
         before = after

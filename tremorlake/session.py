@@ -95,10 +95,15 @@ def discard(spark: SparkSession, tables: Iterable[str]) -> None:
         _made.discard(path)
 
 
+def tables_read(*dfs) -> set[str]:
+    """Those of ``working_tables`` that the DataFrames read."""
+    files = {file for df in dfs for file in df.inputFiles()}
+    return {t for t in _made if any(f"{t.split('://')[-1].lstrip('/')}/" in file for file in files)}
+
+
 @contextmanager
 def only_results_stay(spark: SparkSession, results: list) -> Iterator[None]:
     """Discard what is stored inside the block, but for the tables that the DataFrames put into ``results`` read."""
     before = working_tables()
     yield
-    read = {file for df in results for file in df.inputFiles()}
-    discard(spark, (t for t in working_tables() - before if not any(f"{t.split('://')[-1].lstrip('/')}/" in file for file in read)))
+    discard(spark, working_tables() - before - tables_read(*results))
