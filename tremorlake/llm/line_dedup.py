@@ -156,8 +156,7 @@ def drop_repeated_lines(
     NULL. Columns of ``docs`` named like the added ones are replaced. Rows that share an id count as one document and keep the same positions.
     """
     docs = docs.drop("n_lines", "n_removed")
-    # Texts move to their lines' places by a shuffle at every size; the places of all documents have no bound.
-    kept = kept_lines(docs, threshold, id_col, text_col).toDF("_id", "_kept").hint("merge")
+    kept = kept_lines(docs, threshold, id_col, text_col).toDF("_id", "_kept")
     lines = F.split(text_col, "\n")
     blank = F.filter(F.transform(lines, lambda x, i: F.when(~has_word(x), i)), lambda i: i.isNotNull())
     stay = F.array_sort(F.concat(F.coalesce("_kept", F.array().cast("array<int>")), blank))

@@ -3,8 +3,12 @@
 Patterns find keys that look like keys. Many secrets do not; what gives them away is the
 name that they are assigned to. So texts are also read as name-literal pairs, in the
 syntax of common languages and configuration files. A name that is assigned a constant
-takes over that constant's literal. Each literal is scored by how sensitive its target
-name is and by how little it looks like a word or a placeholder.
+takes over that constant's literal, wherever in the text the constant is defined. Each
+literal is scored by how sensitive its target name is and by how little it looks like a
+word or a placeholder.
+
+A bare word is a literal only where a line reads as configuration. In source code it is
+an expression, such as a call or another object's member.
 """
 
 from __future__ import annotations
@@ -44,14 +48,23 @@ LEAST_SCORE = 5
 # Possessive parts and one try per run of name characters keep the time linear in the text's length.
 _TARGET = re.compile(
     r"""(?<![A-Za-z0-9_.\-])[0-9.\-]*+(?P<name>[A-Za-z_][A-Za-z0-9_.\-]*+)["']?
-        (?:[\x20\t]++(?:as[\x20\t]++)?string\b|\[\w*+\])?+
-        [\x20\t]*+(?P<sign>:=|=>|[:=])[\x20\t]*+""",
+        (?:[\x20\t]++(?:as[\x20\t]++)?string\b|\[\w*+\]|\])?+
+        (?:[\x20\t]*+(?P<sign>:=|=>|[:=])[\x20\t]*+|(?P<element>>))""",
     re.ASCII | re.IGNORECASE | re.VERBOSE,
 )
-_LITERAL = re.compile(r""""(?P<double>[^"\n]++)"|'(?P<single>[^'\n]++)'|(?P<bare>[^\s"'`,;(){}\[\]<>]++)""", re.ASCII)
+_LITERAL = re.compile(
+    r'''"{3}(?P<triple>(?:[^"\\]|\\.|"(?!""))++)"{3}|\'{3}(?P<triple1>(?:[^'\\]|\\.|'(?!''))++)\'{3}
+        |"(?P<double>(?:[^"\\\n]|\\.)++)"|'(?P<single>(?:[^'\\\n]|\\.)++)'|`(?P<back>(?:[^`\\]|\\.)++)`
+        |(?P<bare>[^\s"'`,;(){}\[\]<>]++)(?P<more>[(\[{]|(?<=-)>)?''',
+    re.ASCII | re.DOTALL | re.VERBOSE,
+)
+#: The text of an element, up to its end tag.
+_CONTENT = re.compile(r"[\x20\t]*+(?P<content>[^<>\n]++)</")
 #: What may be a type between a colon and an equals sign. It ends at the next colon, so no part is read for two names.
 _TYPE = re.compile(r"""((?:[^:=\n"`;{}]++|::)*+)(?:(?<=[\x20\t])=(?![=>~])|=(?=["']))[\x20\t]*+""")
 _TYPE_NAME = re.compile(r"(?:&(?:'\w++[\x20\t]++)?)?+(?:[A-Za-z_][\w.:]*+)?+[?*]*+", re.ASCII)
+#: Another object's member or a chain of them: code, unless a digit or sign makes it look like a key.
+_MEMBER = re.compile(r"[A-Za-z_]\w*+(?:(?:\.|->|::)[A-Za-z_]\w*+)++", re.ASCII)
 
 
 def base_spans(text: str, lowered: str) -> list[tuple[int, int, int]]:
@@ -90,32 +103,39 @@ def _is_type(found: str) -> bool:
     return not depth and all(_TYPE_NAME.fullmatch(x.strip(" \t")) for x in "".join(outer).split("|"))
 
 
-def _pairs(text: str) -> Iterator[tuple[str, re.Match]]:
-    """Names with the literals that they are assigned."""
+def _pairs(text: str) -> Iterator[tuple[str, str, int, int, bool]]:
+    """Names with the values that they are assigned: (name, value, start, end, whether the value is a bare word)."""
     at = 0
     while target := _TARGET.search(text, at):
         at = target.end()
-        value = _LITERAL.match(text, at)
-        declared = _TYPE.match(text, at) if target["sign"] == ":" else None
-        if declared and _is_type(declared[1]) and (typed := _LITERAL.match(text, declared.end())):
-            # Before a bare word, a word with a digit may as well be the value itself.
-            if value and value["bare"] and typed["bare"] and any(map(str.isdigit, value["bare"])):
-                yield target["name"], value
-            value = typed
+        if target["element"]:
+            value = _CONTENT.match(text, at)
+        else:
+            value = _LITERAL.match(text, at)
+            declared = _TYPE.match(text, at) if target["sign"] == ":" else None
+            if declared and _is_type(declared[1]) and (typed := _LITERAL.match(text, declared.end())):
+                # Before a bare word, a word with a digit may as well be the value itself.
+                if value and value["bare"] and typed["bare"] and any(map(str.isdigit, value["bare"])):
+                    yield target["name"], value["bare"], *value.span("bare"), True
+                value = typed
         if value:
+            kind = next(k for k, v in value.groupdict().items() if v is not None and k != "more")
             at = value.end()
-            yield target["name"], value
+            if kind != "bare" or not value["more"] and not _MEMBER.fullmatch(value["bare"]):
+                yield target["name"], value[kind], *value.span(kind), kind == "bare"
 
 
 def literal_spans(text: str) -> list[tuple[int, int, int]]:
     """Literals that reach a sensitive name, directly or through constants, as (start, kind, end)."""
-    constants: dict[str, tuple[int, int]] = {}
+    pairs = list(_pairs(text))
+    constants = {name: (start, end) for name, _, start, end, bare in reversed(pairs) if not bare}
     found = set()
-    for name, value in _pairs(text):
-        start, end = value.span(value.lastgroup)
-        if value["bare"] in constants:
-            start, end = constants[value["bare"]]
-        constants[name] = (start, end)
+    last: dict[str, tuple[int, int]] = {}
+    for name, value, start, end, bare in pairs:
+        if bare:
+            # The latest definition above counts, or else the first one below.
+            start, end = last.get(value) or constants.get(value) or (start, end)
+        last[name] = (start, end)
         if score(name, text[start:end]) >= LEAST_SCORE:
             found.add((start, 3, end))
     return sorted(found)
@@ -138,7 +158,7 @@ def find_secrets(text: str | None) -> list[dict]:
 def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(``id_col``, ``spans``) of every document: kind, start and end (exclusive) in code points.
 
-    NULL and empty texts have none. Every input row gives one row; other columns are not read.
+    NULL and empty texts have none. Every input row gives one row, and no rows give none; other columns are not read.
     """
     spans_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
