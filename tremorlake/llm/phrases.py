@@ -160,9 +160,9 @@ def _counted(docs: DataFrame, candidates: list[Bits], support: int) -> DataFrame
 
     def count(lang: str, texts: list[bytes | None], total: Counter) -> None:
         words = [w for t in texts for w in text_words(t)]
-        hashes = np.fromiter(map(_word_hash.__getitem__, words), np.uint64, len(words))
-        number: dict[bytes, int] = {}
-        own = np.fromiter((number.setdefault(w, len(number)) for w in words), np.int64, len(words))
+        number = {w: i for i, w in enumerate(dict.fromkeys(words))}
+        own = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+        hashes = np.fromiter(map(_word_hash.__getitem__, number), np.uint64, len(number))[own]
         code, language = np.zeros(len(words), np.int64), np.full(len(words), _language_hash(lang), np.uint64)
         for size, key in enumerate(phrase_keys(hashes, language, len(shared.value), shared.value), 1):
             at = np.flatnonzero(key)
