@@ -33,7 +33,6 @@ from tremorlake.schemas import (
 )
 from tremorlake.session import stored
 
-
 RAW_STORED_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("extra", T.StringType())])
 
 
