@@ -285,7 +285,7 @@ def _last_raw_day(raw: DataFrame):
 
 
 def _load_day(spark: SparkSession, tables_dir: str, ds, mode: str, lake: Lake | None) -> DataFrame:
-    raw = snapshots.raw_feed(spark, tables_dir)
+    raw = snapshots.read_snapshot(spark, tables_dir, "quake_feed", check=False)
     day = as_dates([ds or _last_raw_day(raw)])
     snapshots.require_in_every_file(raw.where(F.col("ds").isin(day)), RAW_SCHEMA)
     lake = lake or _fact_lake(spark, tables_dir, f"load_facts_{mode}")

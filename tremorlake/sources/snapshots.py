@@ -38,16 +38,20 @@ def snapshot_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_snapshot(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The table ``name`` under ``tables_dir``, with its fixed schema when it has one."""
+def read_snapshot(spark: SparkSession, tables_dir: str, name: str, check: bool = True) -> DataFrame:
+    """The table ``name`` under ``tables_dir``, with its fixed schema when it has one.
+
+    ``check`` looks for its columns in one file; jobs that check the files they need leave it out.
+    """
     use_utc(spark)
     reader = spark.read
     schema = SNAPSHOT_SCHEMAS.get(name)
-    if schema is not None:
+    if schema is not None and check:
         found = spark.read.parquet(snapshot_path(tables_dir, name)).columns
         lacking = [c for c in schema.names if c not in found]
         if lacking:
             raise ValueError(f"{name} lacks column(s): {', '.join(lacking)}")
+    if schema is not None:
         reader = reader.schema(schema)
     df = reader.parquet(snapshot_path(tables_dir, name))
     return df.select(*schema.names) if schema is not None else df
