@@ -166,6 +166,14 @@ def network_matches(reports: DataFrame, max_seconds: float = 60.0, max_km: float
     )
 
 
+def with_event(reports: DataFrame, matches: DataFrame) -> DataFrame:
+    """``reports`` with ``event_id``: the smallest id among the reports that matches connect with one, itself included."""
+    groups = connected_components(matches.select(F.col("report_a").alias("src"), F.col("report_b").alias("dst")))
+    return reports.join(groups, F.col("report_id") == F.col("vertex"), "left").select(
+        *reports.columns, F.coalesce("component", "report_id").alias("event_id")
+    )
+
+
 def unified_catalogue(reports: DataFrame, matches: DataFrame) -> DataFrame:
     """One row per physical event: the reports that matches connect, and the solution preferred among them.
 
@@ -173,11 +181,9 @@ def unified_catalogue(reports: DataFrame, matches: DataFrame) -> DataFrame:
     ``horizontal_error`` (NULL last), then the smallest id; its values are given as stored.
     A report that matches nothing is an event of its own.
     """
-    groups = connected_components(matches.select(F.col("report_a").alias("src"), F.col("report_b").alias("dst")))
-    member = reports.join(groups, F.col("report_id") == F.col("vertex"), "left")
     solution = ("report_id", "origin_time", "latitude", "longitude", "depth", "mag", "mag_type")
     rank = F.struct(F.col("horizontal_error").isNull().alias("unknown"), "horizontal_error", *solution)
-    found = member.groupBy(F.coalesce("component", "report_id").alias("event_id")).agg(
+    found = with_event(reports, matches).groupBy("event_id").agg(
         F.count(F.lit(1)).alias("n_reports"), F.countDistinct("net").alias("n_nets"), F.min(rank).alias("best")
     )
     return found.select("event_id", "n_reports", "n_nets", F.col("best.report_id").alias("preferred_id"), *[f"best.{c}" for c in solution[1:]])

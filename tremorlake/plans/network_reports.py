@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tremorlake.operators import aftershocks, matching
+from tremorlake.operators import aftershocks, calibration, matching
+from tremorlake.operators import forecast as forecasts
 from tremorlake.operators.magnitudes import type_offsets
-from tremorlake.session import stored
+from tremorlake.session import new_run_root, stored
 from tremorlake.sources.snapshots import read_snapshot
 
 
@@ -19,11 +21,47 @@ def network_cross_match(spark: SparkSession, tables_dir: str, max_seconds: float
     return matching.network_matches(_reports(spark, tables_dir), max_seconds, max_km)
 
 
+def _matches(reports: DataFrame) -> DataFrame:
+    return stored(matching.network_matches(reports).select("report_a", "report_b"), "network-matches")
+
+
 def unified_network_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per physical event, with the best located of its reports."""
     reports = _reports(spark, tables_dir)
-    matches = stored(matching.network_matches(reports).select("report_a", "report_b"), "network-matches")
-    return matching.unified_catalogue(reports, matches)
+    return matching.unified_catalogue(reports, _matches(reports))
+
+
+def network_magnitude_calibration(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """What to add to each network's magnitudes of each type to put all on one scale.
+
+    Writes every event's magnitude on that scale to the folder ``target`` (default: ``common_magnitudes`` in a new run folder).
+    """
+    reports = _reports(spark, tables_dir)
+    values = stored(calibration.scale_values(matching.with_event(reports, _matches(reports))), "scale-values")
+    corrections = stored(calibration.scale_corrections(values), "scale-corrections")
+    target = target or new_run_root(spark, "network_magnitude_calibration") + "/common_magnitudes"
+    calibration.common_magnitudes(values, corrections).write.parquet(target)
+    return corrections
+
+
+def seismicity_forecast(
+    spark: SparkSession, tables_dir: str, split=None, min_mag: float = 4.0, target: str | None = None
+) -> DataFrame:
+    """Expected and observed numbers of earthquakes after ``split`` in each one-degree cell, from those before it.
+
+    By default, the split is three quarters of the way through the reports' time. How likely
+    the observed numbers were is written to the folder ``target`` (default: ``likelihoods`` in a new run folder).
+    """
+    times = _reports(spark, tables_dir).agg(
+        F.unix_micros(F.min("origin_time")).alias("begin"), F.unix_micros(F.max("origin_time")).alias("end"),
+        F.unix_micros(F.lit(split).cast("timestamp")).alias("split"),
+    ).first()
+    begin, end = times["begin"] or 0, times["end"] or 0
+    split_us = begin + (end - begin) * 3 // 4 if times["split"] is None else times["split"]
+    events = stored(unified_network_catalogue(spark, tables_dir).where(F.col("mag") >= min_mag), "forecast-events")
+    cells = stored(forecasts.forecast(events, begin, split_us, end), "forecast-cells")
+    forecasts.likelihoods(cells).write.parquet(target or new_run_root(spark, "seismicity_forecast") + "/likelihoods")
+    return cells
 
 
 def magnitude_type_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
