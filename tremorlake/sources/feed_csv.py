@@ -122,7 +122,8 @@ def tokenize_answers(answers: DataFrame) -> DataFrame:
     return answers.select("chunk_id", "request_id", "ds", "body").mapInPandas(_tokenize, TOKEN_SCHEMA)
 
 
-_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+#: How the feed writes numbers.
+NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
 def _text(name: str) -> Column:
@@ -139,7 +140,7 @@ def _reject_reason() -> Column:
     for name in FEED_NUMERIC:
         t = _text(name)
         reason = reason.when(
-            t.isNotNull() & ~t.rlike(_NUMBER), F.lit("not_a_number:" + name)
+            t.isNotNull() & ~t.rlike(NUMBER), F.lit("not_a_number:" + name)
         )
     return reason
 
