@@ -46,7 +46,9 @@ def load_archive(spark: SparkSession, lake: Lake, archived: DataFrame, first_day
     record_commits(spark, lake, "ods", loaded, started)
     if loaded:
         first, last, one = min(loaded), max(loaded), dt.timedelta(days=1)
-        facts = read_facts(spark, lake)
+        # Both marts are checked and then written: four passes over what they need, not over all the days' small files.
+        dated = read_facts(spark, lake).where(F.col("time").between(F.lit(first), F.lit(last)))
+        facts = stored(dated.select("time", "id", "mag", "depth"), "archive-mart-facts")
         # The run of a day writes the summary of the day before.
         run_backfill_summary(spark, facts, lake, first + one, last + one, now)
         run_backfill_depth(spark, facts, lake, first, last)
