@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 
 from tremorlake.schemas import FEED_NAMES, FEED_RESPONSE_SCHEMA
@@ -159,3 +160,10 @@ def test_a_repeated_header_name_counts_as_reordered(spark):
 def test_private_use_characters_and_lone_carriage_returns_are_kept():
     text = 'a,b\r\n\uf8ff\ue000,"x\ry"\r\nz\rz,\uf8ff'
     assert [r for _, r in feed_csv._split_records(text)] == [["a", "b"], ["\uf8ff\ue000", "x\ry"], ["z\rz", "\uf8ff"]]
+
+
+def test_a_task_holds_the_records_of_few_answers():
+    body = HEADER + "\n" + "\n".join(_line(id=f"aa{i}") for i in range(900)) + "\n"
+    answers = pa.RecordBatch.from_pylist([{"chunk_id": i, "request_id": i, "ds": D1, "body": body} for i in range(6)])
+    sizes = [batch.num_rows for batch in feed_csv._tokenize(iter([answers]))]
+    assert sum(sizes) == 6 * 901 and max(sizes) <= 2000

@@ -12,13 +12,15 @@ Rejected records and bodies are kept, with a reason, rather than dropped.
 from __future__ import annotations
 
 import csv
+import datetime as dt
+import itertools
 import json
 import re
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,44 +84,56 @@ def _split_records(text: str) -> list[tuple[int, list[str]]]:
     return out
 
 
-def _tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = [f.name for f in TOKEN_SCHEMA.fields]
-    for pdf in batches:
-        rows: list[tuple] = []
-        for cid, rid, ds, body in zip(pdf["chunk_id"], pdf["request_id"], pdf["ds"], pdf["body"]):
-            records = _split_records(body) if isinstance(body, str) else []
-            header = records[0][1] if records else []
-            if records and header == [""]:
-                header = []
-            pos = {}
-            for i, name in enumerate(header):
-                pos.setdefault(name, i)
-            missing = [n for n in FEED_NAMES if n not in pos]
-            extra_idx = [i for i, n in enumerate(header) if n not in _FEED_SET]
-            rows.append(
-                (cid, rid, ds, True, 1, len(header), len(header), missing, None)
-                + (None,) * len(FEED_NAMES)
-            )
-            for line_no, rec in records[1:]:
-                if len(rec) == len(header) and not missing:
-                    vals = tuple(rec[pos[n]] for n in FEED_NAMES)
-                    extra = (
-                        json.dumps({header[i]: rec[i] for i in extra_idx}, ensure_ascii=False)
-                        if extra_idx
-                        else None
-                    )
-                else:
-                    vals = (None,) * len(FEED_NAMES)
-                    extra = None
-                rows.append(
-                    (cid, rid, ds, False, line_no, len(rec), len(header), missing, extra) + vals
-                )
-        yield pd.DataFrame.from_records(rows, columns=cols)
+#: No more rows than these leave a task together.
+ROWS_AT_ONCE = 2000
+
+_TOKENS = pa.schema(
+    [
+        ("chunk_id", pa.int64()), ("request_id", pa.int64()), ("ds", pa.date32()), ("is_header", pa.bool_()), ("line_no", pa.int32()),
+        ("n_fields", pa.int32()), ("n_header", pa.int32()), ("missing", pa.list_(pa.string())), ("extra", pa.string()),
+    ]
+    + [("f_" + n, pa.string()) for n in FEED_NAMES]
+)
+
+
+def _answer_tokens(cid: int, rid: int, ds: dt.date, body: str | None) -> Iterator[tuple]:
+    """The header row and the record rows of one answer."""
+    records = _split_records(body) if body is not None else []
+    header = records[0][1] if records else []
+    if records and header == [""]:
+        header = []
+    pos = {}
+    for i, name in enumerate(header):
+        pos.setdefault(name, i)
+    missing = [n for n in FEED_NAMES if n not in pos]
+    extra_idx = [i for i, n in enumerate(header) if n not in _FEED_SET]
+    nothing = (None,) * len(FEED_NAMES)
+    yield (cid, rid, ds, True, 1, len(header), len(header), missing, None) + nothing
+    for line_no, rec in records[1:]:
+        vals, extra = nothing, None
+        if len(rec) == len(header) and not missing:
+            vals = tuple(rec[pos[n]] for n in FEED_NAMES)
+            if extra_idx:
+                extra = json.dumps({header[i]: rec[i] for i in extra_idx}, ensure_ascii=False)
+        yield (cid, rid, ds, False, line_no, len(rec), len(header), missing, extra) + vals
+
+
+def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of the answers, one answer after the other, so that a task holds the records of few answers at a time."""
+
+    def batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _TOKENS)], schema=_TOKENS)
+
+    for answers in batches:
+        for i in range(answers.num_rows):
+            tokens = _answer_tokens(*(column[i].as_py() for column in answers.columns))
+            while rows := list(itertools.islice(tokens, ROWS_AT_ONCE)):
+                yield batch(rows)
 
 
 def tokenize_answers(answers: DataFrame) -> DataFrame:
     """Split answer bodies (chunk_id, request_id, ds, body) into header and record rows."""
-    return answers.select("chunk_id", "request_id", "ds", "body").mapInPandas(_tokenize, TOKEN_SCHEMA)
+    return answers.select("chunk_id", "request_id", "ds", "body").mapInArrow(_tokenize, TOKEN_SCHEMA)
 
 
 #: How the feed writes numbers.
