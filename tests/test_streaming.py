@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import TABLES, assert_same_rows, duckdb_rows, sorted_rows
 from tremorlake.plans import loads
-from tremorlake.streaming import jobs
+from tremorlake.streaming import batches, jobs
 
 NETWORK_COUNTS_SQL = """
 SELECT net, count(*) AS n_rows, count(DISTINCT id) AS n_ids, max(ds) AS last_ds FROM quake_feed GROUP BY net
@@ -40,3 +41,12 @@ def test_raw_ingest_equals_window_scan(spark, data_root):
     batch = loads.feed_window_scan(spark, d)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty()
+
+
+def test_landed_files_dont_grow_with_the_tasks(spark, scratch):
+    rows = spark.range(4_000).select("id", F.date_add(F.lit("2025-10-01").cast("date"), (F.col("id") % 6).cast("int")).alias("ds"))
+    landing = f"{scratch}/landed-by-many-tasks"
+    for land in batches.land_in_waves(rows.repartition(20), landing, "ds"):
+        land()
+    landed = spark.read.parquet(landing)
+    assert landed.count() == 4_000 and len(landed.inputFiles()) == 6

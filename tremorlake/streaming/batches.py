@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tremorlake.operators.tables import path_exists
+from tremorlake.operators.tables import clustered, path_exists
 
 
 def write_batch_part(df: DataFrame, root: str, batch_id: int) -> None:
@@ -77,6 +77,7 @@ def land_in_waves(df: DataFrame, landing: str, split_col: str, waves: int = 2):
 
         def land(lo=lo, hi=hi):
             part = df.where(F.col(split_col).between(F.lit(lo), F.lit(hi)))
-            part.write.mode("append").partitionBy(split_col).parquet(landing)
+            # A stream reads so many files at a time: a file from every task for each day would make ever more batches.
+            clustered(part, [split_col]).write.mode("append").partitionBy(split_col).parquet(landing)
 
         yield land
