@@ -149,7 +149,8 @@ def fetch_addresses(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for address in b.to_pylist():
+            for i in range(b.num_rows):
+                address = b.slice(i, 1).to_pylist()[0]
                 for k in range(1, tries + 1):
                     try:
                         status, body = ask(address, k)
