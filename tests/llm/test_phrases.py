@@ -80,3 +80,8 @@ def test_full_bit_sets_lose_no_phrase():
         bit = keys >> np.uint64(shift) & np.uint64(64 * 64 - 1)
         np.bitwise_or.at(words, (bit >> np.uint64(6)).astype(int), np.uint64(1) << (bit & np.uint64(63)))
     assert phrases.Bits(words).has(keys).all()
+
+
+def test_a_task_works_on_few_words_at_a_time():
+    sizes = [200 * (rows.stop - rows.start) for rows in phrases._in_parts([200] * 10_000)]
+    assert sum(sizes) == 2_000_000 and max(sizes) <= 300_000

@@ -32,7 +32,7 @@ SHARDS = 8
 #: The largest bit set, in bits, and how many bits each of its phrases should have to itself.
 MOST_BITS, BITS_EACH = 1 << 27, 24
 #: Words that a task works on at once, and phrases whose numbers it keeps before it hands them on.
-WORDS_AT_ONCE, PHRASES_HELD = 1 << 20, 1 << 18
+WORDS_AT_ONCE, PHRASES_HELD = 1 << 18, 1 << 18
 #: Ends a piece of text. No UTF-8 text has this byte.
 _END = b"\xff"
 _PIECES = bytes.maketrans(b".,;:!?\n\x0b\f\r", b"\n" * 10)
@@ -136,11 +136,11 @@ def _locally_frequent(encoded: DataFrame, cells: DataFrame, length: int, frequen
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            flat = b.column(2).flatten().to_numpy().view(np.uint32).astype(np.uint64)
+            flat = b.column(2).flatten().to_numpy().view(np.uint32)
             lengths = b.column(2).value_lengths().to_numpy()
             cell, language, ends = b.column(0).to_numpy(), b.column(1).to_numpy().view(np.uint64), np.r_[0, np.cumsum(lengths)]
             for rows in _in_parts(lengths.tolist()):
-                part = flat[ends[rows.start] : ends[rows.stop]]
+                part = flat[ends[rows.start] : ends[rows.stop]].astype(np.uint64)
                 *_, key = phrase_keys(part, np.repeat(language[rows], lengths[rows]), length, shared.value)
                 at = np.flatnonzero(key)
                 cells_at = np.repeat(cell[rows], lengths[rows])[at]
