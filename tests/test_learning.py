@@ -8,6 +8,7 @@ import os
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
+from tremorlake.operators import learning as L
 from tremorlake.operators import revisions as R
 from tremorlake.operators import spacetime as ST
 from tremorlake.plans import event_studies
@@ -41,6 +42,26 @@ def test_split_is_deterministic(spark, data_root, scratch):
     assert a == b
 
 
+def test_examples_are_made_once(spark, scratch, monkeypatch):
+    short = L.type_pipeline()
+    short.getStages()[-1].setMaxIter(2)
+    monkeypatch.setattr(L, "type_pipeline", lambda seed: short)
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            made.add(b.num_rows)
+            yield b
+
+    numbers = ["lat", "lon", "depth", "mag", "hour", "solar_sin", "solar_cos", "solar", "weekday"]
+    columns = ["id string", "label int", *[f"f_{n} double" for n in numbers], "mag_type string", "network string"]
+    rows = [(f"e{i}", i % 2, *[float(i % (k + 2)) for k in range(9)], "ml", str(i % 3)) for i in range(300)]
+    examples = spark.createDataFrame(rows, ", ".join(columns)).mapInArrow(counted, ", ".join(columns))
+    _, scored, _ = L.train_type_classifier(examples, f"{scratch}/short-model")
+    assert 0 < scored.count() < 300
+    assert made.value == 300
+
+
 def test_kmeans_zones_cover_located_events(spark, data_root):
     tables_dir = f"{data_root}/sf0.01"
     zones = event_studies.epicenter_kmeans_zones(spark, tables_dir, k=8).collect()

@@ -20,6 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tremorlake.session import discard, stored, tables_read
+
 ZONES = 12
 SEED = 42
 TRAIN_PERCENT = 80
@@ -138,13 +140,16 @@ def train_type_classifier(examples: DataFrame, model_dir: str, seed: int = SEED)
     Returns the model, the held-out scores (id, label, score) and their area
     under the ROC curve; the AUC is also written beside the model.
     """
+    # Fitting reads the examples several times, and both the metric and the caller read the scores.
+    examples = stored(examples, "classifier-examples")
     train = examples.where(is_training(F.col("id")))
     held = examples.where(~is_training(F.col("id")))
     model = type_pipeline(seed).fit(train)
     model.write().overwrite().save(f"{model_dir}/model")
-    scored = model.transform(held).select(
-        "id", "label", vector_to_array("probability")[1].alias("score")
+    scored = stored(
+        model.transform(held).select("id", "label", vector_to_array("probability")[1].alias("score")), "classifier-scores"
     )
+    discard(examples.sparkSession, tables_read(examples))
     auc = BinaryClassificationEvaluator(
         labelCol="label", rawPredictionCol="score", metricName="areaUnderROC"
     ).evaluate(scored)
