@@ -167,3 +167,20 @@ def test_a_task_holds_the_records_of_few_answers():
     answers = pa.RecordBatch.from_pylist([{"chunk_id": i, "request_id": i, "ds": D1, "body": body} for i in range(6)])
     sizes = [batch.num_rows for batch in feed_csv._tokenize(iter([answers]))]
     assert sum(sizes) == 6 * 901 and max(sizes) <= 2000
+
+
+def test_a_python_process_gets_few_answers_together(spark, monkeypatch):
+    body = HEADER + "\n" + _line() + "\n"
+    rows = [(i, D1, i, 1, "u", _at(1), 200, body) for i in range(500)]
+    answers = spark.createDataFrame(rows, FEED_RESPONSE_SCHEMA).coalesce(1)
+    tokenize, most = feed_csv._tokenize, feed_csv.ANSWERS_AT_ONCE
+
+    def watched(batches):
+        for batch in batches:
+            if batch.num_rows > most:
+                raise MemoryError(f"{batch.num_rows} answers at once")
+            yield from tokenize(iter([batch]))
+
+    monkeypatch.setattr(feed_csv, "_tokenize", watched)
+    monkeypatch.setattr(feed_csv, "latest_answers", lambda responses, *days: responses.select("chunk_id", "request_id", "ds", "body"))
+    assert {r.data_records for r in feed_csv.feed_fetch_status(answers).collect()} == {1}

@@ -18,14 +18,16 @@ import json
 import re
 import sys
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tremorlake.schemas import FEED_NAMES, FEED_NUMERIC, RAW_NAMES, RAW_SCHEMA
+from tremorlake.session import ROWS_TO_PYTHON, setting, stored
 
 _FEED_SET = frozenset(FEED_NAMES)
 _LONE_CR = re.compile(r"\r(?!\n)")
@@ -84,8 +86,8 @@ def _split_records(text: str) -> list[tuple[int, list[str]]]:
     return out
 
 
-#: No more rows than these leave a task together.
-ROWS_AT_ONCE = 2000
+#: No more rows than these leave a task together, and no more answers go to its Python process together.
+ROWS_AT_ONCE, ANSWERS_AT_ONCE = 2000, 32
 
 _TOKENS = pa.schema(
     [
@@ -132,10 +134,15 @@ def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def tokenize_answers(answers: DataFrame) -> DataFrame:
-    """Split answer bodies (chunk_id, request_id, ds, body) into header and record rows."""
+    """Split answer bodies (chunk_id, request_id, ds, body) into header and record rows; best written ``few_at_once``."""
     return answers.select("chunk_id", "request_id", "ds", "body").mapInArrow(_tokenize, TOKEN_SCHEMA)
 
 
+def few_at_once(spark: SparkSession) -> AbstractContextManager[None]:
+    """While split answers are written inside the block, a Python process holds few bodies, however many a task has."""
+    return setting(spark, ROWS_TO_PYTHON, str(ANSWERS_AT_ONCE))
+
+
 #: How the feed writes numbers.
 NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
@@ -268,6 +275,8 @@ def feed_fetch_status(responses: DataFrame) -> DataFrame:
     )
     tokens = tokenize_answers(latest_answers(responses))
     records = tokens.groupBy("chunk_id").agg(F.count_if(~F.col("is_header")).alias("data_records"))
+    with few_at_once(responses.sparkSession):
+        records = stored(records, "feed-record-counts")
     return per.join(records, "chunk_id", "left").select(
         "chunk_id",
         "ds",
