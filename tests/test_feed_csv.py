@@ -10,6 +10,8 @@ import datetime as dt
 import pyarrow as pa
 import pytest
 
+from tremorlake.operators.tables import Lake
+from tremorlake.plans import loads
 from tremorlake.schemas import FEED_NAMES, FEED_RESPONSE_SCHEMA
 from tremorlake.sources import feed_csv
 
@@ -169,7 +171,7 @@ def test_a_task_holds_the_records_of_few_answers():
     assert sum(sizes) == 6 * 901 and max(sizes) <= 2000
 
 
-def test_a_python_process_gets_few_answers_together(spark, monkeypatch):
+def test_a_python_process_gets_few_answers_together(spark, scratch, monkeypatch):
     body = HEADER + "\n" + _line() + "\n"
     rows = [(i, D1, i, 1, "u", _at(1), 200, body) for i in range(500)]
     answers = spark.createDataFrame(rows, FEED_RESPONSE_SCHEMA).coalesce(1)
@@ -184,3 +186,4 @@ def test_a_python_process_gets_few_answers_together(spark, monkeypatch):
     monkeypatch.setattr(feed_csv, "_tokenize", watched)
     monkeypatch.setattr(feed_csv, "latest_answers", lambda responses, *days: responses.select("chunk_id", "request_id", "ds", "body"))
     assert {r.data_records for r in feed_csv.feed_fetch_status(answers).collect()} == {1}
+    assert loads.scan_feed_days(spark, Lake(f"{scratch}/few-answers"), answers, [D1]).rows.count() == 500
