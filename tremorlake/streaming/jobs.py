@@ -1,7 +1,7 @@
 """Streaming jobs: landed raw days and feed answers read with ``readStream``.
 
 Every job reads a landing folder as a file stream (a bounded number of
-files per micro-batch), handles each batch with ``foreachBatch`` into
+bytes per micro-batch), handles each batch with ``foreachBatch`` into
 idempotent batch partitions or day-keyed tables, and keeps its progress in
 a checkpoint, so it can stop and restart at any batch. Results are
 independent of how the input is split into batches: each job's state is an
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,12 +35,13 @@ from tremorlake.session import new_run_root, stored, use_utc
 from tremorlake.sources import feed_csv, snapshots
 from tremorlake.streaming.batches import land_in_waves, read_parts, run_stream, write_batch_part
 
-FILES_PER_BATCH = 16
+#: What a micro-batch reads at most. Its fixed costs, and days that go on in the next one, weigh little against so much.
+BYTES_PER_BATCH = 4 << 30
 WAVES = 2
 
 
-def _stream(spark: SparkSession, landing: str, schema: T.StructType, files: int = FILES_PER_BATCH) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(landing)
+def _stream(spark: SparkSession, landing: str, schema: T.StructType) -> DataFrame:
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(landing)
 
 
 def _run_waves(spark, source: DataFrame, split_col: str, root: str, schema, handle, name: str | None = None) -> None:
@@ -58,8 +59,31 @@ def _dates(df: DataFrame) -> set[dt.date]:
     return {r[0] for r in df.where(F.col("time").isNotNull()).select("time").distinct().collect()}
 
 
-def refresh_batch(spark: SparkSession, lake: Lake, landing: str, batch: DataFrame) -> None:
-    """Load the batch's load days as facts and recompute every mart row they can change.
+_LOADED = T.StructType([T.StructField("file", T.StringType())])
+
+
+def _day_file(path: Column) -> Column:
+    """A landed file's folder and name: one task's files have the same name in every day."""
+    return F.regexp_extract(path, "[^/]+/[^/]+$", 0)
+
+
+def refresh_new_files(spark: SparkSession, lake: Lake, landing: str, files: DataFrame, batch_id: int, loaded_root: str) -> None:
+    """``refresh_batch`` for the days of the landed ``files`` (ds, file) that no earlier batch has loaded.
+
+    A day is loaded with all that has landed of it. Later batches that bring the rest of
+    those files leave it alone, so a day of many files is loaded once and not with every batch.
+    """
+    files = files.distinct().select("ds", _day_file(F.col("file")).alias("file"))
+    fresh = files.join(read_parts(spark, loaded_root, _LOADED, batch_id), "file", "left_anti")
+    days = stored(fresh.select("ds").distinct(), "landed-days")
+    landed = refresh_batch(spark, lake, landing, days)
+    if landed:
+        names = spark.createDataFrame([(f,) for f in landed], _LOADED)
+        write_batch_part(names.select(_day_file(F.col("file")).alias("file")), loaded_root, batch_id)
+
+
+def refresh_batch(spark: SparkSession, lake: Lake, landing: str, batch: DataFrame) -> list[str]:
+    """Load the batch's load days as facts and recompute every mart row they can change. Returns the files of these days.
 
     Affected rows: the run days of the batch, the dates of the days' old and
     new facts (late rows reach back), and any days by which the processed
@@ -70,7 +94,7 @@ def refresh_batch(spark: SparkSession, lake: Lake, landing: str, batch: DataFram
     """
     days = sorted(r[0] for r in batch.select("ds").distinct().collect())
     if not days:
-        return
+        return []
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     ledger = read_ledger(spark, lake)
     done = ledger.where(F.col("layer") == "marts").agg(F.min("ds"), F.max("ds"), F.max("ended_at")).first()
@@ -98,6 +122,8 @@ def refresh_batch(spark: SparkSession, lake: Lake, landing: str, batch: DataFram
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     refresh_marts_on(spark, lake, facts, sorted(run_days), sorted(depth_dates), now)
     record_commits(spark, lake, "marts", dict.fromkeys(days, 0), started)
+    folders = {f"ds={d}" for d in days}
+    return [f for f in raw.inputFiles() if f.rsplit("/", 2)[-2] in folders]
 
 
 def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,9 +134,13 @@ def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing = f"{root}/landing"
 
     def handle(batch, batch_id):
-        refresh_batch(spark, lake, landing, batch)
+        refresh_new_files(spark, lake, landing, batch, batch_id, f"{root}/loaded")
 
-    _run_waves(spark, snapshots.raw_feed(spark, tables_dir), "ds", root, RAW_SCHEMA, handle, None)
+    for land in land_in_waves(snapshots.raw_feed(spark, tables_dir), landing, "ds", WAVES):
+        land()
+        # Rows are read when their days are loaded; the stream only tells which files have come.
+        files = _stream(spark, landing, RAW_SCHEMA).select("ds", F.col("_metadata.file_path").alias("file"))
+        run_stream(files, f"{root}/checkpoint", handle, "incremental_refresh")
     from tremorlake.operators.tables import read_depth, read_summary
 
     return M.marts_by_date(read_summary(spark, lake), read_depth(spark, lake))
