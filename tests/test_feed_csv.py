@@ -187,3 +187,20 @@ def test_a_python_process_gets_few_answers_together(spark, scratch, monkeypatch)
     monkeypatch.setattr(feed_csv, "latest_answers", lambda responses, *days: responses.select("chunk_id", "request_id", "ds", "body"))
     assert {r.data_records for r in feed_csv.feed_fetch_status(answers).collect()} == {1}
     assert loads.scan_feed_days(spark, Lake(f"{scratch}/few-answers"), answers, [D1]).rows.count() == 500
+
+
+def test_one_reader_goes_through_an_answer(monkeypatch):
+    made, reader = [], feed_csv.csv.reader
+    monkeypatch.setattr(feed_csv.csv, "reader", lambda lines: made.append(1) or reader(lines))
+    assert len(feed_csv._split_records("\n".join([HEADER, *[_line(id=f"aa{i}") for i in range(900)]]))) == 901
+    assert len(made) == 1
+
+
+def test_landed_records_are_checked_once(spark, scratch, answers, scan, capsys):
+    landed = loads.scan_feed_days(spark, Lake(f"{scratch}/checked-once"), answers, [D1, D2])
+    assert sorted(r.id for r in landed.rows.collect()) == sorted(r.id for r in scan.rows.collect())
+    for part in (landed.rows, landed.rejected_records):
+        part.explain()
+        assert "RLIKE" not in capsys.readouterr().out
+    scan.rows.explain()
+    assert "RLIKE" in capsys.readouterr().out

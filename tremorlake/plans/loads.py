@@ -65,9 +65,10 @@ def scan_feed_days(spark: SparkSession, lake: Lake, responses: DataFrame, days)
     """
     path = f"{lake.root}/_staging/feed-{uuid.uuid4().hex[:8]}"
     answers = feed_csv.latest_answers(responses.where(F.col("ds").isin(days)))
+    records = feed_csv.answer_records(answers)
     with feed_csv.few_at_once(spark):
-        clustered(feed_csv.tokenize_answers(answers), RAW_PARTITIONS).write.partitionBy(*RAW_PARTITIONS).parquet(path)
-    scan = feed_csv.scan_tokens(spark.read.schema(feed_csv.TOKEN_SCHEMA).parquet(path))
+        clustered(records, RAW_PARTITIONS).write.partitionBy(*RAW_PARTITIONS).parquet(path)
+    scan = feed_csv.scan_records(spark.read.schema(records.schema).parquet(path))
     write_quarantine(spark, scan, lake, days)
     return scan
 

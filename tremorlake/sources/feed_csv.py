@@ -15,6 +15,7 @@ import csv
 import datetime as dt
 import itertools
 import json
+import operator
 import re
 import sys
 from collections.abc import Iterator
@@ -74,13 +75,19 @@ def _split_records(text: str) -> list[tuple[int, list[str]]]:
     out: list[tuple[int, list[str]]] = []
     at = 0
     while at < len(lines):
-        reader = csv.reader(lines[k] + "\n" for k in range(at, len(lines)))
-        rec = next(reader)
-        used = reader.line_num
-        if used > 1 and out and len(rec) != len(out[0][1]):
-            rec, used = lines[at].removesuffix("\r").split(","), 1
-        out.append((at + 1, [f.replace(mark, "\r") if mark else f for f in rec] or [""]))
-        at += used
+        begin = at
+        reader = csv.reader(lines[k] + "\n" for k in range(begin, len(lines)))
+        for rec in reader:
+            end = begin + reader.line_num
+            taken_back = end > at + 1 and out and len(rec) != len(out[0][1])
+            if taken_back:
+                rec, end = lines[at].removesuffix("\r").split(","), at + 1
+            if mark:
+                rec = [f.replace(mark, "\r") for f in rec]
+            out.append((at + 1, rec or [""]))
+            at = end
+            if taken_back:
+                break
     if out and out[-1][1] == [""]:
         out.pop()
     return out
@@ -110,11 +117,12 @@ def _answer_tokens(cid: int, rid: int, ds: dt.date, body: str | None) -> Iterato
     missing = [n for n in FEED_NAMES if n not in pos]
     extra_idx = [i for i, n in enumerate(header) if n not in _FEED_SET]
     nothing = (None,) * len(FEED_NAMES)
+    in_order = None if missing else operator.itemgetter(*(pos[n] for n in FEED_NAMES))
     yield (cid, rid, ds, True, 1, len(header), len(header), missing, None) + nothing
     for line_no, rec in records[1:]:
         vals, extra = nothing, None
-        if len(rec) == len(header) and not missing:
-            vals = tuple(rec[pos[n]] for n in FEED_NAMES)
+        if in_order and len(rec) == len(header):
+            vals = in_order(rec)
             if extra_idx:
                 extra = json.dumps({header[i]: rec[i] for i in extra_idx}, ensure_ascii=False)
         yield (cid, rid, ds, False, line_no, len(rec), len(header), missing, extra) + vals
@@ -167,18 +175,24 @@ def _reject_reason() -> Column:
 
 
 def typed_records(tokens: DataFrame) -> DataFrame:
-    """Data records with a ``reject_reason`` and the 22 feed columns typed."""
+    """Header and data records with the 22 feed columns typed; data records that break a rule have a ``reject_reason``."""
     cols = [F.col("ds")]
     for name, field in zip(RAW_NAMES[1:], RAW_SCHEMA.fields[1:]):
         t = _text(name)
         if isinstance(field.dataType, T.DoubleType):
             t = t.try_cast("double")
         cols.append(t.alias(name))
-    return tokens.where(~F.col("is_header")).select(
-        "chunk_id", "request_id", "line_no", _reject_reason().alias("reject_reason"), "extra", *cols
+    return tokens.select(
+        "chunk_id", "request_id", "is_header", "line_no", "missing",
+        F.when(~F.col("is_header"), _reject_reason()).alias("reject_reason"), "extra", *cols,
     )
 
 
+def answer_records(answers: DataFrame) -> DataFrame:
+    """``typed_records`` of answers (chunk_id, request_id, ds, body); best written ``few_at_once``."""
+    return typed_records(tokenize_answers(answers))
+
+
 def latest_answers(responses: DataFrame, first_day=None, last_day=None) -> DataFrame:
     """Per chunk, the latest status 200 answer (latest requested_at, then request_id).
 
@@ -207,22 +221,20 @@ class FeedScan:
     rejected_bodies: DataFrame  # request_id, ds, missing
 
 
-def scan_tokens(tokens: DataFrame) -> FeedScan:
-    """Typed rows and quarantines of split answers. Each reads ``tokens`` anew, so a caller of several stores them."""
-    records = typed_records(tokens)
-    rows = records.where(F.col("reject_reason").isNull()).select(*RAW_NAMES, "extra", "chunk_id")
+def scan_records(records: DataFrame) -> FeedScan:
+    """Good rows and quarantines of ``answer_records``. Each reads ``records`` anew, so a caller of several stores them."""
+    is_header = F.col("is_header")
+    rows = records.where(~is_header & F.col("reject_reason").isNull()).select(*RAW_NAMES, "extra", "chunk_id")
     rejected = records.where(F.col("reject_reason").isNotNull()).select(
         "request_id", "ds", "line_no", F.col("reject_reason").alias("reason")
     )
-    bodies = tokens.where(F.col("is_header") & (F.size("missing") > 0)).select(
-        "request_id", "ds", "missing"
-    )
+    bodies = records.where(is_header & (F.size("missing") > 0)).select("request_id", "ds", "missing")
     return FeedScan(rows, rejected, bodies)
 
 
 def feed_window_scan(responses: DataFrame, first_day, last_day) -> FeedScan:
     """Typed feed rows for the window days ``first_day`` .. ``last_day`` (inclusive)."""
-    return scan_tokens(tokenize_answers(latest_answers(responses, first_day, last_day)))
+    return scan_records(answer_records(latest_answers(responses, first_day, last_day)))
 
 
 def _unquote(x: Column) -> Column:

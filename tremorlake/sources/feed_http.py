@@ -182,7 +182,7 @@ def fetch_feed(addresses: DataFrame, **how) -> Fetched:
     found = stored(fetch_addresses(addresses, **how), "feed-tries")
     good = found.where("status = 200")
     answers = good.select("chunk_id", F.col("chunk_id").alias("request_id"), "ds", "body")
-    scan = feed_csv.scan_tokens(stored(feed_csv.tokenize_answers(answers), "feed-tokens"))
+    scan = feed_csv.scan_records(stored(feed_csv.answer_records(answers), "feed-records"))
     rows = scan.rows.join(good.select("chunk_id", "try_number"), "chunk_id").select("ds", "chunk_id", "try_number", *RAW_NAMES[1:])
     never = found.select("ds", "chunk_id", "url").distinct().join(good.select("chunk_id"), "chunk_id", "left_anti")
     return Fetched(rows, found.where("status <> 200 OR status IS NULL").drop("body"), never, scan.rejected_records, scan.rejected_bodies)

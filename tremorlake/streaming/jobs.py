@@ -367,7 +367,7 @@ def ingest_answer_batch(spark: SparkSession, lake: Lake, batch: DataFrame, batch
     ).drop("l"), "feed-answers")
     days = sorted(r["ds"] for r in take.select("ds").distinct().collect())
     with feed_csv.few_at_once(take.sparkSession):
-        scan = feed_csv.scan_tokens(stored(feed_csv.tokenize_answers(take), "feed-tokens"))
+        scan = feed_csv.scan_records(stored(feed_csv.answer_records(take), "feed-records"))
     write_batch_part(scan.rejected_records, lake.quarantine("feed_records"), batch_id)
     write_batch_part(scan.rejected_bodies, lake.quarantine("feed_bodies"), batch_id)
     kept = read_table(spark, lake.raw, RAW_CHUNK_SCHEMA).where(F.col("ds").isin(days)).join(take.select("chunk_id"), "chunk_id", "left_anti")
