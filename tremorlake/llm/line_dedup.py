@@ -9,8 +9,9 @@ share a token among the first ``size - ceil(threshold * size) + 1`` of each.
 2. Most tokens are as rare as can be: no other line has them. Lines whose prefix
    holds only such tokens match nothing and leave. This needs no table of all tokens,
    only counts of those in prefixes by hash.
-3. The tokens of the lines left are ordered by rarity, rarest first. Lines that share
-   a prefix token are compared if their lengths, the token's positions and a sketch of
+3. The tokens of the lines left are ordered by how often they come, as far as a fixed
+   number of counters tells, which many tokens share; frequent ones come last. Lines that
+   share a prefix token are compared if their lengths, the token's positions and a sketch of
    their tokens still allow the threshold: first with the earliest line that has the
    token, which settles most copies in a crowd, then, if still unmatched, with all.
 4. Their whole sets are compared.
@@ -18,6 +19,10 @@ share a token among the first ``size - ceil(threshold * size) + 1`` of each.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +32,8 @@ from tremorlake.session import discard, only_results_stay, stored, tables_read
 TOKEN_WORDS = 5
 #: Tables of hashes up to so many rows (16 MB) are sent to every executor; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
+#: Counters that tokens share by their hashes; a power of two.
+COUNTERS = 1 << 18
 #: Columns of 64 bits each that sketch a line's tokens.
 SKETCH = ("bits0", "bits1", "bits2", "bits3")
 
@@ -86,24 +93,11 @@ def kept_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
 
 def _later_matches(sets: DataFrame, threshold: float) -> DataFrame:
     """Keys of the lines in ``sets`` (``key``, ``at``, ``tokens``) that match one with a lower ``at``."""
-    rows = sets.select("key", F.explode("tokens").alias("token"))
-    rarity = rows.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    rarity = stored(rarity, "line-dedup-rarity")
-    # Tokens that one line alone has come first in its order; they match nothing but count as positions.
-    ordered = rows.join(_small(rarity), "token").groupBy("key").agg(
-        F.array_sort(F.collect_set(F.struct("n", "token"))).alias("ordered"), *_sketch(F.col("token"))
-    )
-    known = ordered.join(sets.select("key", "at", F.size("tokens").alias("size")), "key")
-    common = F.size("ordered")
-    alone = F.col("size") - common
-    prefix = stored(
-        known.select(
-            "key", "at", "size", common.alias("common"), alone.alias("alone"), *SKETCH,
-            F.posexplode(F.slice("ordered", 1, F.greatest(prefix_size(F.col("size"), threshold) - alone, F.lit(0)))).alias("i", "t"),
-        ).select("key", "at", "size", "common", *SKETCH, (F.col("alone") + F.col("i")).alias("i"), F.col("t.token").alias("token")),
-        "line-dedup-prefixes",
-    )
-    discard(sets.sparkSession, tables_read(rarity))
+    heads = stored(_heads(sets, threshold), "line-dedup-heads")
+    tokens = heads.select("key", F.posexplode("prefix").alias("i", "token"))
+    shared = stored(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("token"), "line-dedup-crowds")
+    prefix = stored(tokens.join(_small(shared), "token", "left_semi").join(heads.drop("prefix"), "key"), "line-dedup-prefixes")
+    discard(sets.sparkSession, tables_read(heads, shared))
     # Most copies in a crowd match the first line that has one of their tokens; only the others meet the whole crowd.
     first = prefix.groupBy("token").agg(F.min(F.struct("at", *[c for c in prefix.columns if c not in ("at", "token")])).alias("f")).select("token", "f.*")
     early = stored(_matching(first, prefix, sets, threshold), "line-dedup-early")
@@ -111,14 +105,37 @@ def _later_matches(sets: DataFrame, threshold: float) -> DataFrame:
     return early.unionByName(_matching(prefix, rest, sets, threshold))
 
 
-def _sketch(token: Column) -> list[Column]:
-    """Aggregates that set one of 256 bits for every token of a line.
+def _heads(sets: DataFrame, threshold: float) -> DataFrame:
+    """(``key``, ``at``, ``size``, ``prefix``, sketch): each line's first tokens, those in the least filled counters first.
 
-    Each bit in which two lines differ stands for a token that only one of them has.
+    A line is put in order where it lies. The sketch has one of 256 bits set for every
+    token, so each bit in which two lines differ stands for a token that only one of them has.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int"))
-    word = F.shiftright(token, 6).bitwiseAND(len(SKETCH) - 1)
-    return [F.bit_or(F.when(word == k, bit).otherwise(F.lit(0).cast("long"))).alias(c) for k, c in enumerate(SKETCH)]
+    counter = F.col("token").bitwiseAND(COUNTERS - 1)
+    found = sets.select(F.explode("tokens").alias("token")).groupBy(counter.alias("at")).agg(F.count(F.lit(1)).alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["at"].to_numpy()] = found["n"].to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            if not b.num_rows:
+                continue
+            token, size = b.column("tokens").flatten().to_numpy(), b.column("tokens").value_lengths().to_numpy().astype(np.int64)
+            row, start = np.repeat(np.arange(len(size)), size), np.cumsum(size) - size
+            n = shared.value[token & (COUNTERS - 1)]
+            # Tokens come in the order of their hashes, which a stable sort keeps among equal counts.
+            order = np.argsort(row * (n.max() + 1) + n, kind="stable")
+            first = (size - np.ceil(size * threshold - 1e-9) + 1).astype(np.int64)
+            prefix = token[order][np.arange(len(token)) - start[row] < first[row]]
+            bit, word = np.left_shift(np.int64(1), token & 63), token >> 6 & len(SKETCH) - 1
+            sketch = [np.bitwise_or.reduceat(np.where(word == k, bit, 0), start) for k in range(len(SKETCH))]
+            lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(first)], pa.int32()), pa.array(prefix))
+            columns = [b.column("key"), b.column("at"), pa.array(size, pa.int32()), lists, *map(pa.array, sketch)]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "at", "size", "prefix", *SKETCH])
+
+    schema = sets.select("key", "at", F.size("tokens").alias("size"), F.col("tokens").alias("prefix"), *[F.col("key").alias(c) for c in SKETCH]).schema
+    return sets.select("key", "at", "tokens").mapInArrow(run, schema)
 
 
 def _matching(earlier: DataFrame, later: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -127,16 +144,20 @@ def _matching(earlier: DataFrame, later: DataFrame, sets: DataFrame, threshold:
     needed = (F.col("a.size") + F.col("b.size")) * t / (1 + t) - 1e-9
     possible = F.least("a.i", "b.i") + F.least(F.col("a.size") - F.col("a.i"), F.col("b.size") - F.col("b.i"))
     differing = sum((F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in SKETCH), F.lit(0))
-    pairs = (
+    pairs = stored(
         a.join(b, F.col("a.token") == F.col("b.token"))
         .where(F.col("a.at") < F.col("b.at"))
         .where((F.col("a.size") >= F.col("b.size") * t - 1e-9) & (F.col("b.size") >= F.col("a.size") * t - 1e-9))
-        .where((possible >= needed) & (F.col("a.common") + F.col("b.common") - differing >= 2 * needed))
+        .where((possible >= needed) & (F.col("a.size") + F.col("b.size") - differing >= 2 * needed))
         .select(F.col("a.key").alias("earlier"), F.col("b.key").alias("later"))
-        .distinct()
+        .distinct(),
+        "line-dedup-pairs",
     )
-    by_earlier = sets.select(F.col("key").alias("earlier"), F.col("tokens").alias("x"))
-    by_later = sets.select(F.col("key").alias("later"), F.col("tokens").alias("y"))
+    # Few lines are in a pair; only their sets are moved.
+    paired = stored(pairs.select(F.explode(F.array("earlier", "later")).alias("key")).distinct(), "line-dedup-paired")
+    compared = sets.join(_small(paired), "key", "left_semi")
+    by_earlier = compared.select(F.col("key").alias("earlier"), F.col("tokens").alias("x"))
+    by_later = compared.select(F.col("key").alias("later"), F.col("tokens").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
     return (
         pairs.join(by_earlier, "earlier").join(by_later, "later")
@@ -162,7 +183,8 @@ def drop_repeated_lines(
     stay = F.array_sort(F.concat(F.coalesce("_kept", F.array().cast("array<int>")), blank))
     rebuilt = let(lines, lambda x: F.array_join(F.transform(F.filter(stay, lambda p: p < F.size(x)), lambda p: F.get(x, p)), "\n"))
     n_lines = F.when(F.col(text_col).isNull(), 0).otherwise(F.size(F.filter(lines, has_word)))
-    out = docs.join(kept, F.col(id_col).eqNullSafe(F.col("_id")), "left").withColumn("_lines", n_lines)
+    # Places grow with the documents, so they are never sent to every executor.
+    out = docs.join(kept.hint("merge"), F.col(id_col).eqNullSafe(F.col("_id")), "left").withColumn("_lines", n_lines)
     n_removed = F.greatest(F.col("_lines") - F.coalesce(F.size("_kept"), F.lit(0)), F.lit(0))
     return out.select(
         *[F.when(n_removed > 0, rebuilt).otherwise(F.col(c)).alias(c) if c == text_col else F.col(c) for c in docs.columns],
