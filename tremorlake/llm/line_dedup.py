@@ -19,10 +19,7 @@ share a token among the first ``size - ceil(threshold * size) + 1`` of each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +30,7 @@ TOKEN_WORDS = 5
 #: Tables of hashes up to so many rows (16 MB) are sent to every executor; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 #: Counters that tokens share by their hashes; a power of two.
-COUNTERS = 1 << 18
+COUNTERS = 1 << 17
 #: Columns of 64 bits each that sketch a line's tokens.
 SKETCH = ("bits0", "bits1", "bits2", "bits3")
 
@@ -111,31 +108,28 @@ def _heads(sets: DataFrame, threshold: float) -> DataFrame:
     A line is put in order where it lies. The sketch has one of 256 bits set for every
     token, so each bit in which two lines differ stands for a token that only one of them has.
     """
-    counter = F.col("token").bitwiseAND(COUNTERS - 1)
-    found = sets.select(F.explode("tokens").alias("token")).groupBy(counter.alias("at")).agg(F.count(F.lit(1)).alias("n")).toArrow()
+    found = (
+        sets.select(F.explode("tokens").alias("token")).groupBy(F.col("token").bitwiseAND(COUNTERS - 1).alias("at"))
+        .agg(F.count(F.lit(1)).alias("n")).toArrow()
+    )
     counts = np.zeros(COUNTERS, np.int64)
     counts[found["at"].to_numpy()] = found["n"].to_numpy()
-    shared = sets.sparkSession.sparkContext.broadcast(counts)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            if not b.num_rows:
-                continue
-            token, size = b.column("tokens").flatten().to_numpy(), b.column("tokens").value_lengths().to_numpy().astype(np.int64)
-            row, start = np.repeat(np.arange(len(size)), size), np.cumsum(size) - size
-            n = shared.value[token & (COUNTERS - 1)]
-            # Tokens come in the order of their hashes, which a stable sort keeps among equal counts.
-            order = np.argsort(row * (n.max() + 1) + n, kind="stable")
-            first = (size - np.ceil(size * threshold - 1e-9) + 1).astype(np.int64)
-            prefix = token[order][np.arange(len(token)) - start[row] < first[row]]
-            bit, word = np.left_shift(np.int64(1), token & 63), token >> 6 & len(SKETCH) - 1
-            sketch = [np.bitwise_or.reduceat(np.where(word == k, bit, 0), start) for k in range(len(SKETCH))]
-            lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(first)], pa.int32()), pa.array(prefix))
-            columns = [b.column("key"), b.column("at"), pa.array(size, pa.int32()), lists, *map(pa.array, sketch)]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "at", "size", "prefix", *SKETCH])
-
-    schema = sets.select("key", "at", F.size("tokens").alias("size"), F.col("tokens").alias("prefix"), *[F.col("key").alias(c) for c in SKETCH]).schema
-    return sets.select("key", "at", "tokens").mapInArrow(run, schema)
+    # Two bytes for each counter, which compare as the counts do.
+    ranks = F.lit(bytearray(np.minimum(np.unique(counts, return_inverse=True)[1], 65535).astype(">u2").tobytes()))
+
+    def ranked(t: Column) -> Column:
+        return F.struct(F.substring(ranks, (t.bitwiseAND(COUNTERS - 1) * 2 + 1).cast("int"), 2).alias("rank"), t.alias("token"))
+
+    def sketch(k: int) -> Column:
+        def add(bits: Column, t: Column) -> Column:
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), t.bitwiseAND(63).cast("int"))
+            return F.when(F.shiftright(t, 6).bitwiseAND(len(SKETCH) - 1) == k, bits.bitwiseOR(bit)).otherwise(bits)
+
+        return F.aggregate("tokens", F.lit(0).cast("long"), add)
+
+    size = F.size("tokens")
+    first = F.slice(F.sort_array(F.transform("tokens", ranked)), 1, prefix_size(size, threshold))
+    return sets.select("key", "at", size.alias("size"), first.getField("token").alias("prefix"), *[sketch(k).alias(c) for k, c in enumerate(SKETCH)])
 
 
 def _matching(earlier: DataFrame, later: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
